@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import cleaning, features, fields, quality, reports, sessions
-from cartlens.plans import refresh
+from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions
+from cartlens.plans import late_data, refresh, training
 from cartlens.sources.tables import read_raw_events, shared_folder
 
 SHOP_EVENTS = "shop_events"
@@ -234,4 +234,118 @@ def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.8, see
     return rows.select("session_id", features.split_column("session_id", train, seed).alias("split"))
 
 
+# Evaluation of stored model scores ------------------------------------------
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, MODEL_SCORES))
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.ranking_metrics(model_scores(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(model_scores(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(model_scores(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(model_scores(spark, data_dir))
+
+
+def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.threshold_metrics(model_scores(spark, data_dir))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.compare_models(model_scores(spark, data_dir))
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.best_model(evaluation.compare_models(model_scores(spark, data_dir)))
+
+
+def log_training_runs(spark: SparkSession, data_dir: str, runs_path: str | None = None) -> DataFrame:
+    """Appends one run record per scored model to the runs table and returns them."""
+    comparison = evaluation.compare_models(model_scores(spark, data_dir)).checkpoint(eager=True)
+    return training.log_runs(comparison, runs_path or default_root(spark) + "/training_runs")
+
+
+# Feature encoding and models ------------------------------------------------
+
+
+def _all_rows_prep(spark: SparkSession, data_dir: str):
+    rows = models.model_rows(cart_feature_table(spark, data_dir)).checkpoint(eager=True)
+    return models.preprocessing().fit(rows), rows
+
+
+def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_indexes(cart_feature_table(spark, data_dir))
+
+
+def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep, rows = _all_rows_prep(spark, data_dir)
+    return models.one_hot_slots(prep, rows)
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep, rows = _all_rows_prep(spark, data_dir)
+    return models.feature_arrays(prep, rows)
+
+
+def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep, rows = _all_rows_prep(spark, data_dir)
+    return models.feature_slots(spark, prep, rows)
+
+
+def _trained(spark: SparkSession, data_dir: str, which=(models.LOGISTIC, models.FOREST)) -> models.TrainedModels:
+    return models.train_on_split(cart_feature_table(spark, data_dir), which=which)
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = _trained(spark, data_dir, (models.LOGISTIC,))
+    return models.score(trained.logistic, trained.test)
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = _trained(spark, data_dir, (models.FOREST,))
+    return models.score(trained.forest, trained.test)
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.feature_importances(spark, _trained(spark, data_dir, (models.FOREST,)))
+
+
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.logistic_coefficients(spark, _trained(spark, data_dir, (models.LOGISTIC,)))
+
+
+def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return models.top_features(feature_importances(spark, data_dir), k)
+
+
+def high_risk_sessions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return training.high_risk_sessions(cart_feature_table(spark, data_dir), threshold)
+
+
+def train_abandonment_models(spark: SparkSession, data_dir: str, runs_path: str | None = None) -> DataFrame:
+    features_table = cart_feature_table(spark, data_dir)
+    return training.train_abandonment_models(features_table, runs_path or default_root(spark) + "/training_runs")
+
+
+def temporal_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.temporal_split_evaluation(cart_feature_table(spark, data_dir))
+
+
+# Late data ------------------------------------------------------------------
+
+
+def late_file_label_changes(spark: SparkSession, data_dir: str, cutoff: str = late_data.DEFAULT_CUTOFF) -> DataFrame:
+    return late_data.late_file_label_changes(raw_events(spark, data_dir), cutoff)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
