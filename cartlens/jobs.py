@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions
 from cartlens.plans import late_data, refresh, training
+from cartlens.sources import landing
 from cartlens.sources.tables import read_raw_events, shared_folder
 
 SHOP_EVENTS = "shop_events"
@@ -341,6 +342,21 @@ def temporal_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.temporal_split_evaluation(cart_feature_table(spark, data_dir))
 
 
+# Landing file checks --------------------------------------------------------
+
+
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, LANDING_LINES))
+
+
+def validate_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.validate_landing_headers(landing_lines(spark, data_dir))
+
+
+def malformed_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.malformed_landing_lines(landing_lines(spark, data_dir))
+
+
 # Late data ------------------------------------------------------------------
 
 
