@@ -26,9 +26,22 @@ def _check_name(name: str) -> str:
     return name
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when its scan has fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone (no shuffle).  A
+    small one stored in a few big row groups would otherwise be typed and
+    parsed by one or two tasks while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """The raw events table: nine text fields plus file lineage columns."""
-    return spark.read.parquet(path)
+    return spread_small_input(spark.read.parquet(path))
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
