@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions
 from cartlens.plans import late_data, refresh, training
 from cartlens.sources import landing
-from cartlens.sources.tables import read_raw_events, shared_folder
+from cartlens.sources.tables import checkpointed, read_raw_events, shared_folder
 
 SHOP_EVENTS = "shop_events"
 LANDING_LINES = "landing_lines"
@@ -272,7 +272,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_training_runs(spark: SparkSession, data_dir: str, runs_path: str | None = None) -> DataFrame:
     """Appends one run record per scored model to the runs table and returns them."""
-    comparison = evaluation.compare_models(model_scores(spark, data_dir)).checkpoint(eager=True)
+    comparison = checkpointed(evaluation.compare_models(model_scores(spark, data_dir)))
     return training.log_runs(comparison, runs_path or default_root(spark) + "/training_runs")
 
 
@@ -280,7 +280,7 @@ def log_training_runs(spark: SparkSession, data_dir: str, runs_path: str | None
 
 
 def _all_rows_prep(spark: SparkSession, data_dir: str):
-    rows = models.model_rows(cart_feature_table(spark, data_dir)).checkpoint(eager=True)
+    rows = checkpointed(models.model_rows(cart_feature_table(spark, data_dir)))
     return models.preprocessing().fit(rows), rows
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import safe_ratio
 from cartlens.schemas import FOREST, LOGISTIC
+from cartlens.sources.tables import checkpointed
 
 MODEL, LABEL, PROB = "model", "label", "probability"
 
@@ -81,10 +82,8 @@ def cumulative_counts(scored: DataFrame, model: str = MODEL, label: str = LABEL,
     points = scored.groupBy(F.col(model).alias("m"), F.col(prob).alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    ranged = (
-        points.repartitionByRange(n, F.col("m"), F.col("t").desc())
-        .withColumn("part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = checkpointed(
+        points.repartitionByRange(n, F.col("m"), F.col("t").desc()).withColumn("part", F.spark_partition_id())
     )
     part_totals = ranged.groupBy("m", "part").agg(F.sum("pos").alias("ppos"), F.sum("neg").alias("pneg"))
     # At most models x partitions rows, so the per-model window below is small.

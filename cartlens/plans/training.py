@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import evaluation, models
 from cartlens.operators.features import with_class_weights
 from cartlens.schemas import FOREST, LABEL, LOGISTIC
+from cartlens.sources.tables import checkpointed
 
 RUN_COLUMNS = ("run_id", "run_name", "model", "params", "auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1", "logged_at")
 
@@ -69,7 +70,7 @@ def train_abandonment_models(features: DataFrame, runs_path: str | None = None)
     """Fits both classifiers on the 80% split, evaluates on the 20% hold-out, logs and ranks them."""
     trained = models.train_on_split(features)
     # Materialise the small comparison once: logging and ranking both read it.
-    comparison = evaluate(trained).checkpoint(eager=True)
+    comparison = checkpointed(evaluate(trained))
     if runs_path:
         log_runs(comparison, runs_path)
     return evaluation.flag_best(comparison).select(

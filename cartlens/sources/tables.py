@@ -54,15 +54,29 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that need scratch tables or checkpoints put them here; the folder must
-    be visible to every executor, so no machine-local default is taken.
+    Jobs put checkpoints and published tables here; the folder must be visible
+    to every executor.  When the session names none, a ``_checkpoints`` folder
+    in the session's warehouse directory (shared storage by design) is set as
+    the checkpoint directory; no machine-local default is taken.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(warehouse + "/_checkpoints")
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut.
+
+    Used where several later passes read the same intermediate result, so an
+    executor lost later re-reads the checkpoint instead of recomputing.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_version() -> str:
     """A sortable, unique folder name for one published version."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
