@@ -206,6 +206,14 @@ def abandoned_cart_value_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return reports.abandoned_cart_value_monthly(session_table(spark, data_dir))
 
 
+def product_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_abandonment(clean(spark, data_dir))
+
+
+def session_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_length_profile(session_table(spark, data_dir))
+
+
 # Feature table read-outs ----------------------------------------------------
 
 

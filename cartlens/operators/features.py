@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.schemas import CATEGORICAL_INPUTS, LABEL, LEAKING_COLUMNS, NUMERIC_INPUTS
@@ -43,17 +43,9 @@ def cart_features(sessions: DataFrame) -> DataFrame:
 def class_balance(features: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per label, all rows, and each label's share."""
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(_everything())
-    return counts.select(
-        label, "rows", total.alias("total_rows"), (F.col("rows") / total).alias("share")
-    )
-
-
-def _everything():
-    from pyspark.sql import Window
-
     # The window runs over the per-label counts: at most one row per label.
-    return Window.partitionBy()
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select(label, "rows", total.alias("total_rows"), (F.col("rows") / total).alias("share"))
 
 
 def cohort_label_rate(features: DataFrame) -> DataFrame:
@@ -77,6 +69,11 @@ def leakage_audit(features: DataFrame) -> DataFrame:
     )
 
 
+def fill_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS, value: float = 0.0) -> DataFrame:
+    """Replaces NULLs in numeric input columns with ``value``."""
+    return df.na.fill(value, subset=list(cols))
+
+
 def select_features(
     features: DataFrame,
     numeric: Sequence[str] = NUMERIC_INPUTS,

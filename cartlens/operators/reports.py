@@ -171,6 +171,54 @@ def abandoned_cart_value_monthly(sessions: DataFrame) -> DataFrame:
     )
 
 
+def product_abandonment(events: DataFrame) -> DataFrame:
+    """Per product: cart, removal and purchase events, sessions that carted it, and the two rates.
+
+    The distinct session count is aggregated first by (product, session), so a
+    best-selling product is spread over many tasks.
+    """
+    grouped = events.groupBy("product_id").agg(
+        *_segment_measures(),
+        F.count_distinct(F.when(F.col("event_type") == "cart", F.col("session_id"))).alias("cart_sessions"),
+    )
+    return grouped.select("product_id", "carts", "removals", "purchases", "cart_sessions", *_segment_rates())
+
+
+# Session length bands, in length order; the labels sort in the same order.
+LENGTH_BANDS = ("1_zero", "2_under_1m", "3_1m_to_5m", "4_5m_to_30m", "5_30m_to_2h", "6_2h_or_more")
+# Upper edges in seconds of the second to fifth band.
+LENGTH_EDGES = (60, 300, 1800, 7200)
+
+
+def length_band(seconds: Column) -> Column:
+    """Band label of a session duration in seconds."""
+    out = F.when(seconds == 0, F.lit(LENGTH_BANDS[0]))
+    for edge, label in zip(LENGTH_EDGES, LENGTH_BANDS[1:-1]):
+        out = out.when(seconds < edge, F.lit(label))
+    return out.otherwise(F.lit(LENGTH_BANDS[-1]))
+
+
+def session_length_profile(sessions: DataFrame) -> DataFrame:
+    """Sessions per duration band with cart, purchase and abandonment counts and shares."""
+    grouped = sessions.groupBy(length_band(F.col("duration_seconds")).alias("length_band")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("has_cart").alias("cart_sessions"),
+        F.count_if("has_purchase").alias("purchase_sessions"),
+        F.count_if("is_abandoned_cart").alias("abandoned_sessions"),
+        F.sum("event_count").alias("events"),
+    )
+    return grouped.select(
+        "length_band",
+        "sessions",
+        "cart_sessions",
+        "purchase_sessions",
+        "abandoned_sessions",
+        "events",
+        rounded_rate(F.col("abandoned_sessions"), F.col("cart_sessions")).alias("abandonment_share"),
+        rounded_rate(F.col("purchase_sessions"), F.col("sessions")).alias("purchase_share"),
+    )
+
+
 def ordered_report(report: DataFrame, *keys: str | Column) -> DataFrame:
     """Applies a report's reading order; stored reports carry no order."""
     return report.orderBy(*keys)

@@ -83,3 +83,29 @@ FROM (SELECT cohort_month, count(*) AS cart_sessions,
         CAST(sum(CASE WHEN NOT is_abandoned_cart THEN purchase_value ELSE 0 END) AS DECIMAL(38,2)) AS purchased_value
       FROM sessions WHERE has_cart GROUP BY cohort_month)
 """)
+
+PRODUCT_ABANDONMENT_SQL = with_clean(f"""
+SELECT product_id, carts, removals, purchases, cart_sessions,
+  {rate('removals', 'carts')} AS removal_rate, {rate('purchases', 'carts')} AS purchase_rate
+FROM (SELECT product_id, {SEGMENT_COUNTS},
+        count(DISTINCT CASE WHEN event_type = 'cart' THEN session_id END) AS cart_sessions
+      FROM clean GROUP BY product_id)
+""")
+
+SESSION_LENGTH_PROFILE_SQL = with_sessions(f"""
+SELECT length_band, sessions, cart_sessions, purchase_sessions, abandoned_sessions, events,
+  {rate('abandoned_sessions', 'cart_sessions')} AS abandonment_share,
+  {rate('purchase_sessions', 'sessions')} AS purchase_share
+FROM (SELECT CASE WHEN duration_seconds = 0 THEN '1_zero'
+                  WHEN duration_seconds < 60 THEN '2_under_1m'
+                  WHEN duration_seconds < 300 THEN '3_1m_to_5m'
+                  WHEN duration_seconds < 1800 THEN '4_5m_to_30m'
+                  WHEN duration_seconds < 7200 THEN '5_30m_to_2h'
+                  ELSE '6_2h_or_more' END AS length_band,
+        count(*) AS sessions,
+        count(*) FILTER (WHERE has_cart) AS cart_sessions,
+        count(*) FILTER (WHERE has_purchase) AS purchase_sessions,
+        count(*) FILTER (WHERE is_abandoned_cart) AS abandoned_sessions,
+        CAST(sum(event_count) AS BIGINT) AS events
+      FROM sessions GROUP BY 1)
+""")

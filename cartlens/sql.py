@@ -43,6 +43,8 @@ def reference_sql() -> dict[str, str]:
         "segment_abandonment_monthly": reports_sql.SEGMENT_ABANDONMENT_MONTHLY_SQL,
         "refresh_outcome_prices": reports_sql.OUTCOME_PRICES_SQL,
         "abandoned_cart_value_monthly": reports_sql.ABANDONED_CART_VALUE_MONTHLY_SQL,
+        "product_abandonment": reports_sql.PRODUCT_ABANDONMENT_SQL,
+        "session_length_profile": reports_sql.SESSION_LENGTH_PROFILE_SQL,
         "rows_per_file": quality_sql.ROWS_PER_FILE_SQL,
         "landing_file_profile": quality_sql.LANDING_FILE_PROFILE_SQL,
         "repeated_event_counts": quality_sql.REPEATED_EVENT_COUNTS_SQL,
