@@ -98,12 +98,15 @@ def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
     return {int(r[label]): int(r["count"]) for r in rows if r[label] is not None}
 
 
-def with_class_weights(df: DataFrame, label: str = LABEL, weight: str = "weight") -> DataFrame:
+def with_class_weights(
+    df: DataFrame, label: str = LABEL, weight: str = "weight", counts: dict[int, int] | None = None
+) -> DataFrame:
     """Adds ``weight = n / (2 * n_c)`` for each row's label c.
 
-    Fails with a clear error when a label is missing instead of dividing by zero.
+    ``counts`` (rows per label) is taken from ``df`` unless given.  Fails with a
+    clear error when a label is missing instead of dividing by zero.
     """
-    counts = class_counts(df, label)
+    counts = class_counts(df, label) if counts is None else counts
     if set(counts) != {0, 1}:
         raise ValueError(f"class weights need rows of both labels 0 and 1, got counts {counts}")
     n = counts[0] + counts[1]
