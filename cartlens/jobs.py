@@ -84,8 +84,9 @@ def event_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and quality -------------------------------------------------------
 
 
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_events(raw_events(spark, data_dir))
+def rejected_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Writes the raw rows breaking any rule to the quarantine table and returns it."""
+    return refresh.refresh_quarantine(raw_events(spark, data_dir), out_root or default_root(spark))
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ report re-running the session rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from cartlens.operators.cleaning import clean_events, rejected_events
 from cartlens.operators.features import cart_features
 from cartlens.operators.reports import funnel, monthly_conversion, outcome_prices, segment_abandonment
 from cartlens.operators.sessions import summarize_sessions
@@ -22,6 +23,20 @@ FUNNEL = "shop_funnel"
 SEGMENTS = "shop_segment_abandonment"
 MONTHLY = "shop_monthly_trend"
 OUTCOME_PRICES = "shop_outcome_prices"
+QUARANTINE = "shop_rejected_events"
+
+
+def refresh_quarantine(raw: DataFrame, root: str, name: str = QUARANTINE) -> DataFrame:
+    """Publishes the raw rows failing any quality rule, with the rules each one fails."""
+    spark = raw.sparkSession
+    publish(rejected_events(raw), name, root)
+    tag_table(
+        spark,
+        name,
+        "Raw event rows failing at least one quality rule, with the failed rule names",
+        {"layer": "bronze", "quality": "quarantine"},
+    )
+    return spark.read.table(name)
 
 
 def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS) -> DataFrame:
@@ -81,10 +96,16 @@ def refresh_outcome_prices(clean: DataFrame, root: str, name: str = OUTCOME_PRIC
     return stored.orderBy("event_type", stored["events"].desc())
 
 
-def refresh_all(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Refreshes every stored table in dependency order; returns them by name."""
+def refresh_all(raw: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Refreshes every stored table from the raw events in dependency order; returns them by name.
+
+    The sessions table is computed once and every session-based table reads
+    the stored copy.
+    """
+    clean = clean_events(raw)
     sessions = refresh_sessions(clean, root)
     return {
+        QUARANTINE: refresh_quarantine(raw, root),
         SESSIONS: sessions,
         CART_FEATURES: refresh_cart_features(sessions, root),
         FUNNEL: refresh_funnel(sessions, root),
