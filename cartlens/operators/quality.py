@@ -50,9 +50,11 @@ def repeated_event_counts(raw: DataFrame) -> DataFrame:
     """
     passing = typed_events(raw).filter(passes_all())
     keys = [F.col(RAW_PREFIX + name).alias(name) for name in RAW_FIELDS]
-    grouped = passing.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("source_file").alias("files"),
+    # Collapse to one row per (row text, file) first, then count files per row text.
+    per_file = passing.groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_file.groupBy(*RAW_FIELDS).agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("files"),
         F.min("source_file").alias("first_file"),
     )
     return grouped.filter(F.col("copies") > 1)
