@@ -109,6 +109,10 @@ def session_id_text_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.session_id_text_splits(raw_events(spark, data_dir))
 
 
+def heavy_users(spark: SparkSession, data_dir: str, factor: float = 50.0) -> DataFrame:
+    return quality.heavy_users(session_table(spark, data_dir), factor)
+
+
 def daily_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_event_type_counts(clean(spark, data_dir))
 

@@ -87,3 +87,24 @@ def daily_event_type_counts(events: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("product_id").alias("products"),
     )
+
+
+def heavy_users(sessions: DataFrame, factor: float = 50.0) -> DataFrame:
+    """Users whose clean event volume is at least ``factor`` times the median user's.
+
+    Crawler-like accounts inflate view counts and dilute conversion; this lists
+    them with their share of all events so reports can be read with and
+    without them.  The median is an approximate percentile over per-user
+    totals; only that one number and the grand total reach the driver.
+    """
+    per_user = sessions.groupBy("user_id").agg(
+        F.sum("event_count").alias("events"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.max("event_count").alias("largest_session_events"),
+        F.max("duration_seconds").alias("longest_session_seconds"),
+    )
+    stats = per_user.agg(F.percentile_approx("events", 0.5).alias("median"), F.sum("events").alias("total")).first()
+    if stats is None or stats["total"] is None:
+        return per_user.limit(0).withColumn("event_share", F.lit(None).cast("double"))
+    heavy = per_user.filter(F.col("events") >= F.lit(float(factor) * stats["median"]))
+    return heavy.withColumn("event_share", F.col("events") / F.lit(float(stats["total"])))

@@ -98,3 +98,15 @@ def test_late_file_label_changes(spark):
     got = sorted((r.label_before, r.label_after, r.late_events) for r in changes)
     # s2 bought late; s3 only got a late removal, so its label stays.
     assert got == [(1, 0, 1)]
+
+
+def test_heavy_users(spark):
+    from tests.helpers import RAW_SCHEMA
+
+    # Made-up shop: one account sends far more events than the others.
+    rows = [("2024-05-01 10:00:%02d UTC" % (i % 60), "view", "1", "1", "a", "b", "5", "1", "t1", "f.csv", None) for i in range(120)]
+    rows += [("2024-05-01 11:00:00 UTC", "view", "2", "1", "a", "b", "5", str(u), "t", "f.csv", None) for u in range(2, 12)]
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    heavy = quality.heavy_users(sessions.summarize_sessions(cleaning.clean_events(df)), factor=50).collect()
+    assert [(r.user_id, r.events) for r in heavy] == [(1, 120)]
+    assert abs(heavy[0].event_share - 120 / 130) < 1e-12
