@@ -2,11 +2,12 @@
 
 A session is the set of clean events sharing ``session_id`` (a hash of the raw
 user id text and the front end's token); there is no inactivity gap.  The
-rollup is a single ``groupBy``: counts, sums, minima and maxima combine
-map-side before the shuffle, and the three exact distinct counts are planned by
-Spark as an ``Expand`` whose first aggregation is keyed by (session, value), so
-a session holding a large share of all rows is spread over many tasks instead of
-landing whole in one.
+rollup is one ``groupBy`` (plus, on stored input, a narrow second one for the
+entry point): counts, sums, minima and maxima combine map-side before the
+shuffle, and the three exact distinct counts are planned by Spark as an
+``Expand`` whose first aggregation is keyed by (session, value), so a session
+holding a large share of all rows is spread over many tasks instead of landing
+whole in one.
 """
 
 from __future__ import annotations
@@ -90,8 +91,24 @@ def session_calendar(start: Column) -> dict[str, Column]:
     return {"start_hour": utc_hour(start), "is_weekend": is_weekend(day), "cohort_month": month_label(day)}
 
 
-def summarize_sessions(events: DataFrame, keys: tuple[str, ...] = ("session_id", "user_id")) -> DataFrame:
-    """One row per session with every measure of the sessions table."""
+SAME_PASS = "same_pass"
+SEPARATE_PASS = "separate_pass"
+
+
+def summarize_sessions(events: DataFrame, first_touch: str = SAME_PASS) -> DataFrame:
+    """One row per session with every measure of the sessions table.
+
+    ``first_touch`` chooses how the entry point is found:
+
+    * ``same_pass`` (default): one aggregation over ``events``.  The
+      string-valued first touch makes Spark aggregate by sorting, but the input
+      is read once - the right choice when ``events`` is computed from raw rows.
+    * ``separate_pass``: all other measures in a hash aggregation, the first
+      touch in a second, narrow aggregation over four columns, joined on the
+      session key.  Both sides come out partitioned by the session key, so the
+      join adds no shuffle.  It reads ``events`` twice, so use it when
+      ``events`` is a stored table.
+    """
     measures: dict[str, Column] = {}
     for group in (
         session_span(),
@@ -100,10 +117,20 @@ def summarize_sessions(events: DataFrame, keys: tuple[str, ...] = ("session_id",
         session_price_stats(),
         session_values(),
         session_funnel_flags(),
-        session_first_touch(),
     ):
         measures.update(group)
-    rolled = events.groupBy(*keys).agg(*[c.alias(n) for n, c in measures.items()])
+    if first_touch == SAME_PASS:
+        measures.update(session_first_touch())
+        rolled = events.groupBy("session_id", "user_id").agg(*[c.alias(n) for n, c in measures.items()])
+    elif first_touch == SEPARATE_PASS:
+        # The user id is a function of the session key (both come from the same raw text).
+        main = events.groupBy("session_id").agg(
+            F.min("user_id").alias("user_id"), *[c.alias(n) for n, c in measures.items()]
+        )
+        first = events.groupBy("session_id").agg(*[c.alias(n) for n, c in session_first_touch().items()])
+        rolled = main.join(first, "session_id")
+    else:
+        raise ValueError(f"first_touch must be {SAME_PASS!r} or {SEPARATE_PASS!r}")
     calendar = session_calendar(F.col("session_start"))
     return rolled.select("*", *[c.alias(n) for n, c in calendar.items()]).select(*SESSION_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cartlens.operators.cleaning import clean_events, rejected_events
 from cartlens.operators.features import cart_features
 from cartlens.operators.reports import funnel, monthly_conversion, outcome_prices, segment_abandonment
-from cartlens.operators.sessions import summarize_sessions
+from cartlens.operators.sessions import SAME_PASS, SEPARATE_PASS, summarize_sessions
 from cartlens.schemas import LABEL
 from cartlens.sources.tables import publish, tag_table
 
@@ -24,6 +24,7 @@ SEGMENTS = "shop_segment_abandonment"
 MONTHLY = "shop_monthly_trend"
 OUTCOME_PRICES = "shop_outcome_prices"
 QUARANTINE = "shop_rejected_events"
+CLEAN_EVENTS = "shop_clean_events"
 
 
 def refresh_quarantine(raw: DataFrame, root: str, name: str = QUARANTINE) -> DataFrame:
@@ -39,10 +40,26 @@ def refresh_quarantine(raw: DataFrame, root: str, name: str = QUARANTINE) -> Dat
     return spark.read.table(name)
 
 
-def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS) -> DataFrame:
-    """Recomputes and publishes the sessions table; returns the stored table."""
+def refresh_clean_events(raw: DataFrame, root: str, name: str = CLEAN_EVENTS) -> DataFrame:
+    """Publishes all clean events as a batch (the streaming job appends the same rows incrementally)."""
+    spark = raw.sparkSession
+    publish(clean_events(raw), name, root)
+    tag_table(
+        spark,
+        name,
+        "Clean, typed shop events; one row per received event passing the quality rules",
+        {"layer": "silver", "quality": "silver"},
+    )
+    return spark.read.table(name)
+
+
+def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS, first_touch: str = SAME_PASS) -> DataFrame:
+    """Recomputes and publishes the sessions table; returns the stored table.
+
+    Pass ``first_touch=SEPARATE_PASS`` when ``clean`` is a stored table.
+    """
     spark = clean.sparkSession
-    publish(summarize_sessions(clean), name, root)
+    publish(summarize_sessions(clean, first_touch), name, root)
     tag_table(
         spark,
         name,
@@ -102,10 +119,11 @@ def refresh_all(raw: DataFrame, root: str) -> dict[str, DataFrame]:
     The sessions table is computed once and every session-based table reads
     the stored copy.
     """
-    clean = clean_events(raw)
-    sessions = refresh_sessions(clean, root)
+    clean = refresh_clean_events(raw, root)
+    sessions = refresh_sessions(clean, root, first_touch=SEPARATE_PASS)
     return {
         QUARANTINE: refresh_quarantine(raw, root),
+        CLEAN_EVENTS: clean,
         SESSIONS: sessions,
         CART_FEATURES: refresh_cart_features(sessions, root),
         FUNNEL: refresh_funnel(sessions, root),
