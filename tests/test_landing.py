@@ -109,3 +109,20 @@ def test_quoted_commas_count_once(spark):
     df = spark.createDataFrame([('a,"b,c",d',), ('"x ""y"", z",1',), ("a,,b",)], "line string")
     got = [r[0] for r in df.select(landing.csv_field_count(F.col("line"))).collect()]
     assert got == [3, 2, 3]
+
+
+def test_ingest_of_real_landing_files_matches_python_csv(spark, data_root, workdir):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/landing_lines.parquet").toPandas()
+    files = {}
+    for name, group in lines.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        files[name] = "\n".join(group["line"].tolist())
+    landing_dir = f"{workdir}/landing"
+    write_files(landing_dir, files)
+    args = (spark, landing_dir, f"{workdir}/raw", f"{workdir}/rejected", f"{workdir}/ckpt")
+    run(ingest_landing_files(*args, max_files_per_trigger=3))
+    raw = read_raw_table(spark, f"{workdir}/raw")
+    got = sorted((tuple(r[:9]) + (r.source_file,) for r in raw.collect()), key=repr)
+    assert got == expected_rows(files)
+    rejected = {os.path.basename(r.file_path) for r in spark.read.parquet(f"{workdir}/rejected").collect()}
+    bad = {n for n, text in files.items() if text.split("\n")[0].lstrip("﻿").rstrip("\r") != HEADER}
+    assert rejected == bad
