@@ -126,3 +126,14 @@ def test_ingest_of_real_landing_files_matches_python_csv(spark, data_root, workd
     rejected = {os.path.basename(r.file_path) for r in spark.read.parquet(f"{workdir}/rejected").collect()}
     bad = {n for n, text in files.items() if text.split("\n")[0].lstrip("﻿").rstrip("\r") != HEADER}
     assert rejected == bad
+
+
+def test_backfill_reader_applies_the_same_rules(spark, workdir):
+    from cartlens.streaming.ingest import read_landing_batch
+
+    landing_dir = f"{workdir}/landing"
+    write_files(landing_dir, FILES)
+    data, files = read_landing_batch(spark, landing_dir)
+    got = sorted((tuple(r[:9]) + (r.source_file,) for r in data.collect()), key=repr)
+    assert got == expected_rows(FILES)
+    assert {os.path.basename(r.file_path) for r in files.filter("NOT header_ok").collect()} == {"f3.csv", "f4.csv"}
