@@ -10,7 +10,6 @@ that is a ``cartlens`` folder inside the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions
 from cartlens.plans import late_data, refresh, training
@@ -376,5 +375,3 @@ def malformed_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_label_changes(spark: SparkSession, data_dir: str, cutoff: str = late_data.DEFAULT_CUTOFF) -> DataFrame:
     return late_data.late_file_label_changes(raw_events(spark, data_dir), cutoff)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
