@@ -109,3 +109,14 @@ FROM (SELECT CASE WHEN duration_seconds = 0 THEN '1_zero'
         CAST(sum(event_count) AS BIGINT) AS events
       FROM sessions GROUP BY 1)
 """)
+
+TOP_ABANDONED_SEGMENTS_SQL = with_clean(f"""
+SELECT category_level_1, removal_rate, purchase_rate, carts
+FROM (SELECT category_level_1, brand, price_band, carts,
+        {rate('removals', 'carts')} AS removal_rate, {rate('purchases', 'carts')} AS purchase_rate
+      FROM (SELECT category_level_1, brand, price_band, {SEGMENT_COUNTS}
+            FROM clean GROUP BY category_level_1, brand, price_band))
+WHERE carts > 1000
+ORDER BY removal_rate DESC NULLS LAST, category_level_1, brand, price_band
+LIMIT 15
+""")

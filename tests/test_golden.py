@@ -110,3 +110,10 @@ def test_heavy_users(spark):
     heavy = quality.heavy_users(sessions.summarize_sessions(cleaning.clean_events(df)), factor=50).collect()
     assert [(r.user_id, r.events) for r in heavy] == [(1, 120)]
     assert abs(heavy[0].event_share - 120 / 130) < 1e-12
+
+
+def test_top_abandoned_segments_order(spark):
+    segments = reports.segment_abandonment(cleaning.clean_events(golden_raw(spark)))
+    top = [tuple(r) for r in reports.top_abandoned_segments(segments, min_carts=0, k=2).collect()]
+    assert top == [("audio", 0.5, 0.0, 2), ("home", 0.0, 1.0, 1)]
+    assert reports.top_abandoned_segments(segments, min_carts=1).count() == 1
