@@ -214,6 +214,10 @@ def product_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_abandonment(clean(spark, data_dir))
 
 
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.discount_effect(clean(spark, data_dir))
+
+
 def session_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_length_profile(session_table(spark, data_dir))
 

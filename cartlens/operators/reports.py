@@ -8,7 +8,7 @@ of groups, not by the input size, and a hot group costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import month_label, rounded_rate, utc_date
@@ -184,6 +184,51 @@ def product_abandonment(events: DataFrame) -> DataFrame:
     return grouped.select("product_id", "carts", "removals", "purchases", "cart_sessions", *_segment_rates())
 
 
+def discount_effect(events: DataFrame) -> DataFrame:
+    """Products sold at more than one price: carts and purchases at the highest and the lowest price.
+
+    Events are first counted per (product, price); a product has only a few
+    prices, so the per-product window below holds a handful of rows however
+    popular the product is.  Rates are purchases over carts at that price,
+    rounded half-up to 4 places, NULL without carts.
+    """
+    per_price = events.groupBy("product_id", "price").agg(
+        F.count_if(F.col("event_type") == "cart").alias("carts"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    by_product = Window.partitionBy("product_id")
+    ranked = per_price.select(
+        "*",
+        F.max("price").over(by_product).alias("_regular"),
+        F.min("price").over(by_product).alias("_discounted"),
+        F.count(F.lit(1)).over(by_product).alias("prices"),
+    ).filter(F.col("prices") > 1)
+    at_regular = F.col("price") == F.col("_regular")
+    at_discount = F.col("price") == F.col("_discounted")
+    grouped = ranked.groupBy("product_id").agg(
+        F.max("prices").alias("prices"),
+        F.max("_regular").alias("regular_price"),
+        F.max("_discounted").alias("discounted_price"),
+        F.sum(F.when(at_regular, F.col("carts")).otherwise(0)).alias("regular_carts"),
+        F.sum(F.when(at_regular, F.col("purchases")).otherwise(0)).alias("regular_purchases"),
+        F.sum(F.when(at_discount, F.col("carts")).otherwise(0)).alias("discounted_carts"),
+        F.sum(F.when(at_discount, F.col("purchases")).otherwise(0)).alias("discounted_purchases"),
+    )
+    return grouped.select(
+        "product_id",
+        "prices",
+        "regular_price",
+        "discounted_price",
+        "regular_carts",
+        "regular_purchases",
+        "discounted_carts",
+        "discounted_purchases",
+        rounded_rate(F.col("regular_purchases"), F.col("regular_carts")).alias("regular_purchase_rate"),
+        rounded_rate(F.col("discounted_purchases"), F.col("discounted_carts")).alias("discounted_purchase_rate"),
+    )
+
+
 # Session length bands, in length order; the labels sort in the same order.
 LENGTH_BANDS = ("1_zero", "2_under_1m", "3_1m_to_5m", "4_5m_to_30m", "5_30m_to_2h", "6_2h_or_more")
 # Upper edges in seconds of the second to fifth band.

@@ -120,3 +120,30 @@ WHERE carts > 1000
 ORDER BY removal_rate DESC NULLS LAST, category_level_1, brand, price_band
 LIMIT 15
 """)
+
+DISCOUNT_EFFECT_SQL = with_clean(f"""
+, per_price AS (
+  SELECT product_id, price,
+    count(*) FILTER (WHERE event_type = 'cart') AS carts,
+    count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM clean GROUP BY product_id, price
+),
+products AS (
+  SELECT product_id, count(*) AS prices, max(price) AS regular_price, min(price) AS discounted_price
+  FROM per_price GROUP BY product_id HAVING count(*) > 1
+),
+counted AS (
+  SELECT p.product_id, p.prices, p.regular_price, p.discounted_price,
+    CAST(sum(CASE WHEN x.price = p.regular_price THEN x.carts ELSE 0 END) AS BIGINT) AS regular_carts,
+    CAST(sum(CASE WHEN x.price = p.regular_price THEN x.purchases ELSE 0 END) AS BIGINT) AS regular_purchases,
+    CAST(sum(CASE WHEN x.price = p.discounted_price THEN x.carts ELSE 0 END) AS BIGINT) AS discounted_carts,
+    CAST(sum(CASE WHEN x.price = p.discounted_price THEN x.purchases ELSE 0 END) AS BIGINT) AS discounted_purchases
+  FROM products p JOIN per_price x USING (product_id)
+  GROUP BY p.product_id, p.prices, p.regular_price, p.discounted_price
+)
+SELECT product_id, prices, regular_price, discounted_price, regular_carts, regular_purchases,
+  discounted_carts, discounted_purchases,
+  {rate('regular_purchases', 'regular_carts')} AS regular_purchase_rate,
+  {rate('discounted_purchases', 'discounted_carts')} AS discounted_purchase_rate
+FROM counted
+""")

@@ -45,6 +45,7 @@ def reference_sql() -> dict[str, str]:
         "abandoned_cart_value_monthly": reports_sql.ABANDONED_CART_VALUE_MONTHLY_SQL,
         "product_abandonment": reports_sql.PRODUCT_ABANDONMENT_SQL,
         "top_abandoned_segments": reports_sql.TOP_ABANDONED_SEGMENTS_SQL,
+        "discount_effect": reports_sql.DISCOUNT_EFFECT_SQL,
         "session_length_profile": reports_sql.SESSION_LENGTH_PROFILE_SQL,
         "rows_per_file": quality_sql.ROWS_PER_FILE_SQL,
         "landing_file_profile": quality_sql.LANDING_FILE_PROFILE_SQL,
