@@ -15,8 +15,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.schemas import RAW_CSV_SCHEMA
-
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -149,7 +147,6 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 __all__ = [
-    "RAW_CSV_SCHEMA",
     "current_location",
     "ensure_namespace",
     "new_version",

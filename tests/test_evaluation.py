@@ -1,12 +1,9 @@
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlens.operators import evaluation
 
