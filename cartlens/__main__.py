@@ -3,6 +3,10 @@
     python -m cartlens refresh_funnel /data/shop
     python -m cartlens segment_abandonment_monthly /data/shop --rows 50
     python -m cartlens --list
+    spark-submit --py-files cartlens.zip cartlens/__main__.py refresh_funnel hdfs:///shop
+
+Under spark-submit the submitted master and settings are used; otherwise a
+local session is started.
 """
 
 from __future__ import annotations
@@ -42,11 +46,20 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data_dir:
         parser.error("data_dir is required")
+    getattr(jobs, args.job)(_session(), args.data_dir).show(args.rows, truncate=False)
+    return 0
+
+
+def _session():
+    """The cluster session under spark-submit (a master is configured), else a local one."""
+    from pyspark import SparkConf
+    from pyspark.sql import SparkSession
+
     from cartlens.session import local_session
 
-    spark = local_session()
-    getattr(jobs, args.job)(spark, args.data_dir).show(args.rows, truncate=False)
-    return 0
+    if SparkConf().contains("spark.master"):
+        return SparkSession.builder.appName("cartlens").getOrCreate()
+    return local_session()
 
 
 if __name__ == "__main__":
