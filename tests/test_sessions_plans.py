@@ -30,3 +30,26 @@ def test_both_rollup_plans_agree(spark, data_root, workdir):
 def test_no_python_in_plans(spark, data_root):
     plan = jobs.session_table(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_needs_no_shuffle(spark, data_root):
+    from cartlens.operators import cleaning
+
+    raw = spark.read.parquet(f"{data_root}/sf0.01/shop_events.parquet")
+    assert "Exchange" not in _plan(cleaning.clean_events(raw))
+
+
+def test_rollup_shuffles_twice_without_join(spark, data_root):
+    from cartlens.operators import cleaning
+
+    raw = spark.read.parquet(f"{data_root}/sf0.01/shop_events.parquet")
+    plan = _plan(summarize_sessions(cleaning.clean_events(raw)))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+    # The first shuffle is keyed by session and value, which spreads a hot session.
+    first = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line][-1]
+    assert "product_id" in first and "session_id" in first
