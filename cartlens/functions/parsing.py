@@ -60,23 +60,26 @@ def session_key(user: Column | str, token: Column | str) -> Column:
     return F.sha2(F.concat_ws("|", F.trim(_col(user)), F.trim(_col(token))), 256)
 
 
-def category_levels(code: Column | str) -> tuple[Column, Column]:
-    """First and second dotted segment of a normalised category code.
+def category_levels(code: Column | str, depth: int = 2) -> tuple[Column, ...]:
+    """The first ``depth`` dotted segments of a normalised category code.
 
-    Empty segments stay empty text; a missing second segment is NULL.
+    Empty segments stay empty text; a missing segment is NULL.
     """
     parts = F.split(_col(code), r"\.")
-    return F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
+    return tuple(F.try_element_at(parts, F.lit(i)) for i in range(1, depth + 1))
 
 
-def price_band(price: Column | str) -> Column:
-    """Band label of a parsed price; lower edges belong to the higher band."""
+def price_band(
+    price: Column | str, edges: tuple[float, ...] = PRICE_BAND_EDGES, labels: tuple[str, ...] = PRICE_BANDS
+) -> Column:
+    """Band label of a parsed price; each lower edge belongs to the higher band.
+
+    ``labels`` has one more entry than ``edges``; NULL prices get NULL.
+    """
+    if len(labels) != len(edges) + 1 or list(edges) != sorted(edges):
+        raise ValueError("need ascending edges and one more label than edges")
     p = _col(price)
-    low, mid, high = PRICE_BAND_EDGES
-    return (
-        F.when(p.isNull(), F.lit(None).cast("string"))
-        .when(p < low, F.lit(PRICE_BANDS[0]))
-        .when(p < mid, F.lit(PRICE_BANDS[1]))
-        .when(p < high, F.lit(PRICE_BANDS[2]))
-        .otherwise(F.lit(PRICE_BANDS[3]))
-    )
+    band = F.when(p.isNull(), F.lit(None).cast("string"))
+    for edge, label in zip(edges, labels):
+        band = band.when(p < edge, F.lit(label))
+    return band.otherwise(F.lit(labels[-1]))

@@ -113,3 +113,13 @@ def test_utc_parts_ignore_session_zone(spark):
         assert str(row["d"]) == "2024-01-06" and row["h"] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_band_and_level_parameters(spark):
+    df = spark.createDataFrame([("5",), ("25",), ("a.b.c",)], "x string")
+    bands = [r[0] for r in df.select(price_band(parse_price("x"), edges=(10,), labels=("low", "high"))).collect()]
+    assert bands == ["low", "high", None]
+    levels = df.select(*category_levels(F.col("x"), depth=3)).collect()
+    assert tuple(levels[2]) == ("a", "b", "c") and levels[0][1] is None
+    with pytest.raises(ValueError):
+        price_band("x", edges=(10, 5), labels=("a", "b", "c"))
