@@ -42,3 +42,13 @@ def test_refresh_all_publishes_every_table(spark, workdir):
     again = refresh_all(golden_raw(spark), workdir)
     assert again[SESSIONS].count() == 4
     assert again[SESSIONS].filter(F.col("has_cart")).count() == 3
+
+
+def test_cluster_settings_scale_with_input():
+    from cartlens.session import cluster_settings
+
+    small = cluster_settings(10 * 2**20, cores=16)
+    large = cluster_settings(100 * 2**40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.enabled"] == "true"
