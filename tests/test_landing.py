@@ -1,6 +1,7 @@
 import csv
 import io
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def test_restart_after_stop_adds_new_files_only(spark, workdir):
     args = (spark, landing_dir, f"{workdir}/raw", f"{workdir}/rejected", f"{workdir}/ckpt")
     q = ingest_landing_files(*args, max_files_per_trigger=1)
     while q.isActive and not q.recentProgress:
-        pass
+        time.sleep(0.02)
     q.stop()
     later = {"f5.csv": HEADER + "\n2024-01-03 00:00:00 UTC,view,9,9,a,b,1,2,t\n"}
     write_files(landing_dir, later, start=1_800_000_000)
