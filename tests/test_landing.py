@@ -138,3 +138,15 @@ def test_backfill_reader_applies_the_same_rules(spark, workdir):
     got = sorted((tuple(r[:9]) + (r.source_file,) for r in data.collect()), key=repr)
     assert got == expected_rows(FILES)
     assert {os.path.basename(r.file_path) for r in files.filter("NOT header_ok").collect()} == {"f3.csv", "f4.csv"}
+
+
+def test_unloaded_files_lists_empty_landings(spark, workdir):
+    from cartlens.streaming.ingest import unloaded_landing_files
+
+    landing_dir = f"{workdir}/landing"
+    # Made-up landing files: two good ones, one with a bad header and one empty.
+    write_files(landing_dir, {**dict(list(FILES.items())[:3]), "empty.csv": ""})
+    args = (spark, landing_dir, f"{workdir}/raw", f"{workdir}/rejected", f"{workdir}/ckpt")
+    run(ingest_landing_files(*args))
+    missing = unloaded_landing_files(spark, landing_dir, f"{workdir}/raw", f"{workdir}/rejected").collect()
+    assert [(r.file_name, r.bytes) for r in missing] == [("empty.csv", 0)]
