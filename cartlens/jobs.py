@@ -151,6 +151,10 @@ def session_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_calendar_table(clean(spark, data_dir))
 
 
+def session_timeline(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    return sessions.session_timeline(clean(spark, data_dir), bucket_seconds)
+
+
 def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_funnel(session_table(spark, data_dir))
 

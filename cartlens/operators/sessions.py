@@ -12,7 +12,7 @@ whole in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import is_weekend, month_label, utc_date, utc_hour
@@ -205,3 +205,49 @@ def user_funnel(sessions: DataFrame) -> DataFrame:
         F.min("session_start").alias("first_seen"),
         F.max("session_end").alias("last_seen"),
     )
+
+
+def session_timeline(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Every clean event with its position in the session and the seconds since the previous one.
+
+    Events are ordered inside (session, time bucket) windows, so a session that
+    holds a large share of all rows is spread over its buckets instead of
+    landing in one task.  A small per-(session, bucket) table (count and
+    latest instant, one row per bucket) bridges bucket edges: the first event
+    of a bucket measures its gap from the latest event of the session's
+    previous non-empty bucket, and positions continue from the events before
+    it.  Events sharing an instant have gap 0; their order among themselves is
+    open.  The first event of a session has gap NULL and position 1.
+    """
+    if bucket_seconds <= 0:
+        raise ValueError("bucket_seconds must be positive")
+    cols = ["session_id", "event_ts", "event_type", "product_id", "price"]
+    bucketed = events.select(*cols, F.floor(F.unix_seconds("event_ts") / bucket_seconds).alias("_bucket"))
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("event_ts", "event_type", "product_id", "price")
+    ordered = bucketed.select(
+        "*",
+        F.row_number().over(in_bucket).alias("_pos"),
+        F.lag("event_ts").over(in_bucket).alias("_prev_ts"),
+    )
+    per_bucket = bucketed.groupBy("session_id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("event_ts").alias("_last_ts")
+    )
+    # One row per session and bucket: a session's buckets are bounded by its time span.
+    across = Window.partitionBy("session_id").orderBy("_bucket")
+    bridges = per_bucket.select(
+        "session_id",
+        "_bucket",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last_ts").over(across).alias("_prev_bucket_ts"),
+    )
+    joined = ordered.join(bridges, ["session_id", "_bucket"])
+    previous = F.coalesce(F.col("_prev_ts"), F.col("_prev_bucket_ts"))
+    return joined.select(
+        "session_id",
+        (F.col("_before") + F.col("_pos")).cast("bigint").alias("seq"),
+        "event_ts",
+        "event_type",
+        "product_id",
+        "price",
+        (F.unix_seconds("event_ts") - F.unix_seconds(previous)).alias("gap_seconds"),
+    )

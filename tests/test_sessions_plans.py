@@ -53,3 +53,19 @@ def test_rollup_shuffles_twice_without_join(spark, data_root):
     # The first shuffle is keyed by session and value, which spreads a hot session.
     first = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line][-1]
     assert "product_id" in first and "session_id" in first
+
+
+def test_session_timeline_against_brute_force(spark, data_root):
+    from cartlens.operators.sessions import session_timeline
+
+    clean = jobs.clean(spark, f"{data_root}/sf0.01")
+    got = session_timeline(clean, bucket_seconds=600).toPandas()
+    pdf = clean.select("session_id", "event_ts").toPandas().sort_values(["session_id", "event_ts"])
+    pdf["gap"] = pdf.groupby("session_id").event_ts.diff().dt.total_seconds()
+    assert len(got) == len(pdf)
+    for (sid, g_got), (_, g_want) in zip(got.groupby("session_id"), pdf.groupby("session_id")):
+        g_got = g_got.sort_values("seq")
+        assert list(g_got.seq) == list(range(1, len(g_got) + 1))
+        assert list(g_got.event_ts) == list(g_want.event_ts)
+        assert g_got.gap_seconds.isna().iloc[0]
+        assert list(g_got.gap_seconds.iloc[1:].astype(int)) == list(g_want.gap.iloc[1:].astype(int))
