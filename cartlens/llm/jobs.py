@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import decontaminate, mixing, packing, quality, simhash
+from cartlens.llm import decontaminate, language, line_dedup, mixing, packing, personal, quality, sharding, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,39 @@ def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """All documents as packed rows of token ids."""
     return packing.pack(documents(spark, data_dir), vocabulary or vocabulary_file())
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones; the rest measure accuracy."""
+    docs = documents(spark, data_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language.fit(docs.filter(~held_out))
+    found = language.identify(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", (F.col("lang") != F.col("nearest")).alias("rejected")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document: strict matches counted by kind, and all spans."""
+    found = personal.find_personal_data(documents(spark, data_dir))
+    counts = [F.size(F.array_remove(F.col("base.kind"), n)) for n in range(len(personal.KINDS))]
+    counts = [(F.size("base") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(personal.KINDS, counts)]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *counts,
+        F.sha2(personal.described(F.col("base")), 256).alias("base_sha256"),
+        personal.described(F.concat("base", "added")).alias("spans"),
+    )
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    found = sharding.assign_shards(documents(spark, data_dir))
+    return found.select(F.col("id").alias("doc_id"), "shard", "depth", F.col("bytes").alias("n_bytes"), "shard_bytes")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that nearly equal an earlier line of the corpus."""
+    found = line_dedup.repeated_lines(documents(spark, data_dir))
+    return found.select(F.col("id").alias("doc_id"), F.col("lines").alias("n_lines"), F.size("removed").alias("n_removed"), "removed")

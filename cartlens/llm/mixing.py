@@ -57,7 +57,7 @@ def word_targets(sizes: dict[str | None, int], weights: dict[str | None, float],
 
 def _uniform(keys: np.ndarray, level: int) -> np.ndarray:
     """Numbers in [0, 1) made from hashed ids, other ones at each level."""
-    x = keys.astype(np.int64).view(np.uint64) + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)
+    x = keys.astype(np.int64).view(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
