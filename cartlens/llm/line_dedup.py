@@ -7,6 +7,7 @@ more.  All matches are found, by an exact set-similarity join:
 * two matching lines share a word among the first few of each (prefix filter);
 * their sizes are close (length filter), and enough words follow the shared one
   in both (positional filter);
+* a 64-bit parity of each word set bounds how many words two lines can share;
 * the pairs left are verified on their whole word sets.
 
 Equal lines meet in one row before the join, so a line that is everywhere costs
@@ -104,31 +105,34 @@ def _needed(size: Column, share: float) -> Column:
 
 
 def _prefixes(texts: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
-    """(word, line, size, place): the rarest words of each line, as many as the threshold asks for."""
+    """(word, line, size, place, parity): the rarest words of each line, as many as the threshold asks for.
+
+    Bit k of ``parity`` tells whether an odd number of the line's words hash to k.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, seen = WordOrder(ranks), set()
         for batch in batches:
-            words, lines, sizes, lengths = [], [], [], []
+            words, lines, sizes = [], [], []
             for text in batch.column(0):
                 for key, line in _distinct_lines(text.as_py(), seen):
                     found = sorted(set(map(order.__getitem__, line.split())))
                     if found:
-                        length = len(found) - int(np.ceil(threshold * len(found) - 1e-9)) + 1
-                        words += found[:length]
-                        lines.append(key), sizes.append(len(found)), lengths.append(length)
-            lengths = np.array(lengths, dtype=np.int64)
-            starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            columns = [
-                np.array(words, dtype=np.int64),
-                np.repeat(np.array(lines, dtype=np.uint64).view(np.int64), lengths),
-                np.repeat(np.array(sizes, dtype=np.int32), lengths),
-                (np.arange(len(words)) - starts).astype(np.int32),
-            ]
-            for start in range(0, len(words), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(c[start : start + (1 << 18)]) for c in columns], ["word", "line", "size", "place"])
-
-    return texts.mapInArrow(run, "word long, line long, size int, place int")
+                        words += found
+                        lines.append(key), sizes.append(len(found))
+            if not lines:
+                continue
+            words, lines, sizes = np.array(words, dtype=np.int64), np.array(lines, dtype=np.uint64).view(np.int64), np.array(sizes, dtype=np.int32)
+            starts = np.cumsum(sizes, dtype=np.int64) - sizes
+            parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
+            place = np.arange(len(words)) - np.repeat(starts, sizes)
+            kept = np.flatnonzero(place <= np.repeat(sizes - np.ceil(threshold * sizes - 1e-9), sizes))
+            of = np.repeat(np.arange(len(lines)), sizes)[kept]
+            columns = [words[kept], lines[of], sizes[of], place[kept].astype(np.int32), parity[of]]
+            for start in range(0, len(kept), 1 << 18):
+                yield pa.RecordBatch.from_arrays([pa.array(c[start : start + (1 << 18)]) for c in columns], ["word", "line", "size", "place", "parity"])
+
+    return texts.mapInArrow(run, "word long, line long, size int, place int, parity long")
 
 
 def _word_sets(texts: DataFrame, ranks: list[int], wanted: bytes) -> DataFrame:
@@ -145,7 +149,7 @@ def _word_sets(texts: DataFrame, ranks: list[int], wanted: bytes) -> DataFrame:
                         sets.append(sorted(set(map(order.__getitem__, line.split()))))
             yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["line", "words"])
 
-    return texts.mapInArrow(run, "line long, words array<long>").distinct()
+    return texts.mapInArrow(run, "line long, words array<long>").repartition("line").distinct()
 
 
 def _bitmap(keys: DataFrame) -> bytes:
@@ -164,17 +168,17 @@ def similar_lines(docs: DataFrame, text: str = "text", threshold: float = THRESH
     texts = docs.select(F.col(text).cast("binary").alias("text"))
     ranks = word_ranks(texts)
     prefixes = _prefixes(texts, ranks, threshold).repartition("word").distinct()
-    # The smaller set of a pair needs a shorter prefix.
+    small, large = (prefixes.select("word", *(F.col(c).alias(f"{c}_{n}") for c in ("line", "size", "place", "parity"))) for n in "ab")
     overlap = threshold / (1 + threshold)
-    small = prefixes.filter(F.col("place") <= F.col("size") - _needed(F.col("size"), 2 * overlap)).select(
-        "word", F.col("line").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a")
-    )
-    large = prefixes.select("word", F.col("line").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
-    ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
-    length = F.col("size_a") >= _needed(F.col("size_b"), threshold)
-    following = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    position = following >= _needed(F.col("size_a") + F.col("size_b"), overlap)
-    pairs = checkpointed(small.join(large, "word").filter(ordered & length & position).select("a", "b").distinct())
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    needed = _needed(size_a + size_b, overlap)
+    ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("line_a") < F.col("line_b")))
+    length = size_a >= _needed(size_b, threshold)
+    position = F.least(size_a - F.col("place_a"), size_b - F.col("place_b")) >= needed
+    # Each differing parity bit stands for a word that only one of the lines has.
+    parity = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= size_a + size_b - 2 * needed
+    found = small.join(large, "word").filter(ordered & length & position & parity)
+    pairs = checkpointed(found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct())
     wanted = _bitmap(pairs.select(F.explode(F.array("a", "b")).alias("line")))
     sets = _word_sets(texts, ranks, wanted)
     first, second = (sets.select(F.col("line").alias(n), F.col("words").alias(f"words_{n}")) for n in "ab")
