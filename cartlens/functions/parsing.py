@@ -27,13 +27,18 @@ def parse_event_time(c: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column:
 
 
 def parse_id(c: Column | str) -> Column:
-    """Plain base-10 integer text to a 64-bit integer; NULL otherwise."""
-    return F.trim(_col(c)).try_cast("bigint")
+    """Plain base-10 integer text to a 64-bit integer; NULL otherwise.
+
+    A cast alone would also drop tabs and control characters around the number.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def parse_price(c: Column | str) -> Column:
-    """Decimal text to a two-place amount, rounded half-up; NULL otherwise."""
-    return F.trim(_col(c)).try_cast(PRICE_TYPE)
+    """Decimal text to a two-place amount, rounded half-up; NULL otherwise, also with tabs or control characters."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[0-9.eE+-]+\z"), text.try_cast(PRICE_TYPE))
 
 
 def normalize_event_type(c: Column | str) -> Column:

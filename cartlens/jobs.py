@@ -319,8 +319,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep, rows = _all_rows_prep(spark, data_dir)
-    return models.feature_slots(spark, prep, rows)
+    prep, _ = _all_rows_prep(spark, data_dir)
+    return models.feature_slots(spark, prep)
 
 
 def _trained(spark: SparkSession, data_dir: str, which=(models.LOGISTIC, models.FOREST)) -> models.TrainedModels:

@@ -98,7 +98,7 @@ def cumulative_counts(scored: DataFrame, model: str = MODEL, label: str = LABEL,
         F.sum("pneg").over(whole).alias("N"),
     )
     within = Window.partitionBy("m", "part").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = ranged.join(F.broadcast(offsets), ["m", "part"])
+    joined = ranged.join(offsets, ["m", "part"])
     return joined.select(
         F.col("m").alias(model),
         "t",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.schemas import CATEGORICAL_INPUTS, LABEL, LEAKING_COLUMNS, NUMERIC_INPUTS
@@ -43,11 +43,9 @@ def cart_features(sessions: DataFrame) -> DataFrame:
 def class_balance(features: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per label, all rows, and each label's share."""
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    # One row per label value reaches the driver; the total travels back as a literal.
-    total = sum(r["rows"] for r in counts.collect())
-    return counts.select(
-        label, "rows", F.lit(total).cast("bigint").alias("total_rows"), (F.col("rows") / F.lit(total)).alias("share")
-    )
+    # The window holds one row per label value.
+    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
+    return counts.select(label, "rows", total.alias("total_rows"), (F.col("rows") / total).alias("share"))
 
 
 def cohort_label_rate(features: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ def train_abandonment_models(features: DataFrame, runs_path: str | None = None)
 
 def temporal_split_evaluation(features: DataFrame) -> DataFrame:
     """Trains on all cohort months but the latest and evaluates on the latest."""
-    latest = features.agg(F.max("cohort_month")).first()[0]
+    rows = checkpointed(models.model_rows(features, extra=("cohort_month",)))
+    latest = rows.agg(F.max("cohort_month")).first()[0]
     if latest is None:
         raise ValueError("no cart sessions to evaluate")
-    rows = models.model_rows(features, extra=("cohort_month",))
     train = rows.filter(F.col("cohort_month") < latest).drop("cohort_month")
     test = rows.filter(F.col("cohort_month") == latest).drop("cohort_month")
     # Two scalars; the split sizes are reported with the metrics.
@@ -109,6 +109,7 @@ def temporal_split_evaluation(features: DataFrame) -> DataFrame:
 
 def high_risk_sessions(features: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Scores every cart session with the forest trained on the split; keeps probability >= threshold."""
+    features = checkpointed(features)
     trained = models.train_on_split(features, which=(FOREST,))
     rows = features.select(
         "session_id",
@@ -126,7 +127,8 @@ def high_risk_sessions(features: DataFrame, threshold: float = 0.5) -> DataFrame
 
 
 def class_weight_table(features: DataFrame) -> DataFrame:
-    return with_class_weights(features).select("session_id", LABEL, "weight")
+    """The weight of each session; the labels are stored first, as counting and weighting both read them."""
+    return with_class_weights(checkpointed(features.select("session_id", LABEL))).select("session_id", LABEL, "weight")
 
 
 __all__: Sequence[str] = (

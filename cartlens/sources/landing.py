@@ -17,7 +17,7 @@ BOM = "﻿"
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def validate_landing_headers(lines: DataFrame) -> DataFrame:
@@ -61,8 +61,8 @@ def validate_landing_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-# A double-quoted CSV field (doubled quotes inside are literal) that starts a field.
-QUOTED_FIELD = r'(?<=^|,)"(?:[^"]|"")*"'
+# A double-quoted CSV field (doubled quotes inside are literal) that starts a field.  Possessive, so a long field takes no deep recursion.
+QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def csv_field_count(line: Column) -> Column:

@@ -46,7 +46,7 @@ def test_importances_sum_to_one(spark, trained):
 
 
 def test_slots_names_and_unseen_category(spark, trained):
-    slots = [r.name for r in models.feature_slots(spark, trained.prep, trained.train).orderBy("slot").collect()]
+    slots = [r.name for r in models.feature_slots(spark, trained.prep).orderBy("slot").collect()]
     assert slots[:12] == list(NUMERIC_INPUTS)
     assert all(s.startswith("first_category_ohe_") for s in slots[12:15])
     unseen = trained.test.limit(5).withColumn("first_category", F.lit("never_seen"))
