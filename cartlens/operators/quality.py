@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions import utc_date
 from cartlens.operators.cleaning import RAW_PREFIX, passes_all, typed_events
 from cartlens.schemas import RAW_FIELDS
+from cartlens.sources.tables import checkpointed
 
 
 def rows_per_file(events: DataFrame) -> DataFrame:
@@ -97,12 +98,12 @@ def heavy_users(sessions: DataFrame, factor: float = 50.0) -> DataFrame:
     without them.  The median is an approximate percentile over per-user
     totals; only that one number and the grand total reach the driver.
     """
-    per_user = sessions.groupBy("user_id").agg(
+    per_user = checkpointed(sessions.groupBy("user_id").agg(
         F.sum("event_count").alias("events"),
         F.count(F.lit(1)).alias("sessions"),
         F.max("event_count").alias("largest_session_events"),
         F.max("duration_seconds").alias("longest_session_seconds"),
-    )
+    ))
     stats = per_user.agg(F.percentile_approx("events", 0.5).alias("median"), F.sum("events").alias("total")).first()
     if stats is None or stats["total"] is None:
         return per_user.limit(0).withColumn("event_share", F.lit(None).cast("double"))

@@ -185,7 +185,7 @@ def product_abandonment(events: DataFrame) -> DataFrame:
 
 
 def discount_effect(events: DataFrame) -> DataFrame:
-    """Products sold at more than one price: carts and purchases at the highest and the lowest price.
+    """Products offered at more than one price: carts and purchases at the highest and the lowest price.
 
     Events are first counted per (product, price); a product has only a few
     prices, so the per-product window below holds a handful of rows however

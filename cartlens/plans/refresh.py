@@ -47,7 +47,7 @@ def refresh_clean_events(raw: DataFrame, root: str, name: str = CLEAN_EVENTS) ->
     tag_table(
         spark,
         name,
-        "Clean, typed shop events; one row per received event passing the quality rules",
+        "Events to analyse: typed, normalised, all quality rules met; an event delivered twice is here twice",
         {"layer": "silver", "quality": "silver"},
     )
     return spark.read.table(name)
@@ -63,7 +63,7 @@ def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS, first_to
     tag_table(
         spark,
         name,
-        "Shop session summary; one row per session key and user",
+        "What each visitor did in a session; changes when late events of the session arrive",
         {"layer": "silver", "grain": "one_row_per_session"},
     )
     return spark.read.table(name)
@@ -76,7 +76,7 @@ def refresh_cart_features(sessions: DataFrame, root: str, name: str = CART_FEATU
     tag_table(
         spark,
         name,
-        "Model inputs and label; one row per session with a cart",
+        "Training table for the abandonment models: sessions that filled a cart, with the outcome as label",
         {"layer": "silver", "grain": "one_row_per_cart_session", "target": LABEL},
     )
     return spark.read.table(name)
@@ -90,25 +90,25 @@ def _publish_report(report: DataFrame, root: str, name: str, comment: str) -> Da
 
 
 def refresh_funnel(sessions: DataFrame, root: str, name: str = FUNNEL) -> DataFrame:
-    return _publish_report(funnel(sessions), root, name, "Conversion funnel: view, cart, purchase")
+    return _publish_report(funnel(sessions), root, name, "How many sessions view, fill a cart and buy, with the rate of each step")
 
 
 def refresh_segment_abandonment(clean: DataFrame, root: str, name: str = SEGMENTS) -> DataFrame:
     return _publish_report(
-        segment_abandonment(clean), root, name, "Cart removal and purchase rates per category, brand and price band"
+        segment_abandonment(clean), root, name, "Where carted products are taken out again: rates by category, brand and price band"
     )
 
 
 def refresh_monthly_trend(sessions: DataFrame, root: str, name: str = MONTHLY) -> DataFrame:
     """Publishes the monthly trend; read back in month order."""
-    stored = _publish_report(monthly_conversion(sessions), root, name, "Monthly conversion by session cohort month")
+    stored = _publish_report(monthly_conversion(sessions), root, name, "Conversion by the month in which sessions began; recent months may still change")
     return stored.orderBy("cohort_month")
 
 
 def refresh_outcome_prices(clean: DataFrame, root: str, name: str = OUTCOME_PRICES) -> DataFrame:
     """Publishes the outcome price report; read back by outcome, then most events first."""
     stored = _publish_report(
-        outcome_prices(clean), root, name, "Price and category of purchased versus removed products"
+        outcome_prices(clean), root, name, "What is bought against what is taken out of carts, with mean prices"
     )
     return stored.orderBy("event_type", stored["events"].desc())
 
