@@ -1,12 +1,14 @@
 """Inputs that look nearly right, and runs that stop half-way; all rows are made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from cartlens import jobs
 from cartlens.functions.parsing import parse_id, parse_price
 from cartlens.sources.landing import csv_field_count, validate_landing_headers
 from cartlens.schemas import RAW_FIELDS
-from cartlens.streaming.ingest import write_batch_partition
+from cartlens.streaming.ingest import read_landing_batch, write_batch_partition
 
 
 def test_only_spaces_are_trimmed_around_numbers(spark):
@@ -41,3 +43,17 @@ def test_replay_completes_a_batch_with_one_folder_in_place(spark, workdir):
     write_batch_partition(rows.filter("bucket = 1"), path, 0, extra_partitions=("bucket",))
     write_batch_partition(rows, path, 0, extra_partitions=("bucket",))
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(40))
+
+
+def test_landing_lines_are_kept_as_they_are(spark, workdir):
+    header = ",".join(RAW_FIELDS)
+    bad = {"comma": header + ",", "extra": header + ",,x", "quoted": header.replace("price", '"price"'), "blank": "\n" + header}
+    good = header + "\r\n   \na\rb,view,\"x,\"\"y\"\"\"\r\n\n1,2,3,4,5,6,7,8,9"
+    os.makedirs(workdir + "/landing")
+    for name, text in {**{k: v + "\n1,2,3" for k, v in bad.items()}, "good": good}.items():
+        with open(f"{workdir}/landing/{name}.csv", "w", newline="") as out:
+            out.write(text)
+    rows, files = read_landing_batch(spark, workdir + "/landing")
+    assert [f.file_path.rsplit("/", 1)[1] for f in files.filter("header_ok").collect()] == ["good.csv"]
+    found = {tuple(r[n] for n in RAW_FIELDS[:3]) for r in rows.collect()}
+    assert found == {("   ", None, None), ("a\rb", "view", 'x,"y"'), ("1", "2", "3")} and rows.count() == 3
