@@ -127,6 +127,8 @@ def judge_documents(docs: DataFrame, text: str = "text", max_lost_share: float =
 
     ``base_failed``: under ten words, or over a fifth of the words repeated.
     ``kept``: neither that nor more than ``max_lost_share`` of the text lost.
+    Store the result before filtering on these columns, or use ``quality_filter``:
+    Spark would push the filter below the counts and repeat their expressions.
     """
     counted = clean_lines(with_text_counts(docs, text), text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
