@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions
+from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions, shoppers
 from cartlens.plans import late_data, refresh, training
 from cartlens.sources import landing
 from cartlens.sources.tables import checkpointed, read_raw_events, shared_folder
@@ -383,3 +383,25 @@ def malformed_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_label_changes(spark: SparkSession, data_dir: str, cutoff: str = late_data.DEFAULT_CUTOFF) -> DataFrame:
     return late_data.late_file_label_changes(raw_events(spark, data_dir), cutoff)
 
+
+# After the session ----------------------------------------------------------
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.user_retention(clean(spark, data_dir))
+
+
+def recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.recovered_carts(clean(spark, data_dir))
+
+
+def features_at_first_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.features_at_first_cart(checkpointed(clean(spark, data_dir)))
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.input_drift(checkpointed(cart_feature_table(spark, data_dir)))
+
+
+def remove_redelivered_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    return refresh.remove_redelivered_events(raw_events(spark, data_dir), out_root or default_root(spark))

@@ -1,15 +1,18 @@
 """Typing, quality rules and quarantine of raw event rows.
 
-All operators here are row-wise (``select`` / ``filter``), need no shuffle and
+Typing and rules are row-wise (``select`` / ``filter``), need no shuffle and
 work unchanged on a streaming DataFrame.  ``rule_violation_counts`` is a single
-global aggregate whose partial sums are combined map-side.
+global aggregate whose partial sums are combined map-side.  Only
+``without_redeliveries`` compares rows with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import (
@@ -114,6 +117,22 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return enforce_rules(typed_events(raw)).select(*CLEAN_COLUMNS)
 
 
+def without_redeliveries(raw: DataFrame) -> DataFrame:
+    """Clean events without the copies that re-delivered files bring in.
+
+    Rows are copies when all their raw text fields are equal.  The file that
+    holds most copies keeps its rows, since repeats within a file may be real
+    events; the copies in other files go.
+    """
+    per_file = raw.groupBy(*RAW_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("copies"))
+    # One row per file that holds the event.
+    ranked = Window.partitionBy(*RAW_FIELDS).orderBy(F.desc("copies"), "source_file")
+    extra = per_file.withColumn("place", F.row_number().over(ranked)).filter("place > 1").drop("copies", "place")
+    again = extra.select(*[F.col(c).alias(f"again_{c}") for c in extra.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in extra.columns])
+    return clean_events(raw.join(again, same, "left_anti"))
+
+
 def rejected_events(raw: DataFrame) -> DataFrame:
     """Raw rows failing at least one rule, with the names of every failed rule.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import safe_ratio
-from cartlens.schemas import FOREST, LOGISTIC
+from cartlens.schemas import CATEGORICAL_INPUTS, FOREST, LOGISTIC, NUMERIC_INPUTS
 from cartlens.sources.tables import checkpointed
 
 MODEL, LABEL, PROB = "model", "label", "probability"
@@ -211,3 +211,31 @@ def flag_best(comparison: DataFrame, metric: str = "auc_roc", model: str = MODEL
     # The comparison has one row per model, so a global window is small.
     order = Window.orderBy(F.col(metric).desc_nulls_last(), _preference(model), F.col(model))
     return comparison.withColumn("is_best", F.row_number().over(order) == 1)
+
+
+def input_drift(features: DataFrame) -> DataFrame:
+    """How far each model input's distribution in the latest cohort month is from that of all earlier months.
+
+    ``numeric_gap`` is the largest distance between the two cumulative
+    distributions, ``label_gap`` half the summed difference of label shares;
+    both are 0 for equal distributions, 1 for disjoint ones, and NULL without
+    earlier rows.  ``features`` is read several times: pass a stored table.
+    """
+    # One row per month.
+    months = {r["cohort_month"]: r["count"] for r in features.groupBy("cohort_month").count().collect()}
+    latest = max(months, default=None)
+    new, old = months.get(latest, 0), sum(n for month, n in months.items() if month != latest)
+    sided = features.withColumn("latest", (F.col("cohort_month") == F.lit(latest)).cast("int"))
+
+    def gap(new_rows: Column, old_rows: Column) -> Column:
+        return F.abs(F.try_divide(new_rows, F.lit(float(new))) - F.try_divide(old_rows, F.lit(float(old))))
+
+    numbers = sided.select("latest", *[F.col(c).cast("double").alias(c) for c in NUMERIC_INPUTS])
+    numbers = numbers.unpivot("latest", list(NUMERIC_INPUTS), "input", "value")
+    numeric = cumulative_counts(numbers, "input", "latest", "value").groupBy("input").agg(F.max(gap(F.col("tp"), F.col("fp"))).alias("numeric_gap"))
+    labels = sided.unpivot("latest", list(CATEGORICAL_INPUTS), "input", "value").groupBy("input", "value").agg(
+        F.count_if(F.col("latest") == 1).alias("new"), F.count_if(F.col("latest") == 0).alias("old")
+    )
+    categorical = labels.groupBy("input").agg((F.sum(gap(F.col("new"), F.col("old"))) / 2).alias("label_gap"))
+    both = numeric.unionByName(categorical, allowMissingColumns=True)
+    return both.select("input", F.lit(old).cast("long").alias("earlier_rows"), F.lit(new).cast("long").alias("latest_rows"), "numeric_gap", "label_gap")

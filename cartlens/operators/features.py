@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.sessions import SEPARATE_PASS, summarize_sessions
 from cartlens.schemas import CATEGORICAL_INPUTS, LABEL, LEAKING_COLUMNS, NUMERIC_INPUTS
 
 
@@ -40,6 +41,25 @@ def cart_features(sessions: DataFrame) -> DataFrame:
     )
 
 
+def features_at_first_cart(events: DataFrame) -> DataFrame:
+    """Model inputs of each cart session as known at its first cart event; the label still looks at the whole session.
+
+    Sessions that bought something before their first cart event are left out,
+    and purchases at that very instant don't count as known.
+    """
+    purchase = F.col("event_type") == "purchase"
+    carts = events.groupBy("session_id").agg(
+        F.min(F.when(F.col("event_type") == "cart", F.col("event_ts"))).alias("cart_ts"),
+        F.min(F.when(purchase, F.col("event_ts"))).alias("purchase_ts"),
+    )
+    carts = carts.filter(F.col("cart_ts").isNotNull() & (F.col("purchase_ts").isNull() | (F.col("purchase_ts") >= F.col("cart_ts"))))
+    known = events.join(carts, "session_id").filter((F.col("event_ts") <= F.col("cart_ts")) & ~purchase)
+    inputs = cart_features(summarize_sessions(known.select(*events.columns), SEPARATE_PASS)).drop(LABEL, "event_count")
+    labelled = inputs.join(carts, "session_id").withColumn(LABEL, F.col("purchase_ts").isNull().cast("int"))
+    first = ["session_id", "user_id", "session_start", "cart_ts", "cohort_month", LABEL]
+    return labelled.select(*first, *[c for c in inputs.columns if c not in first])
+
+
 def class_balance(features: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per label, all rows, and each label's share."""
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

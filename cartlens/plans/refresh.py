@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartlens.operators.cleaning import clean_events, rejected_events
+from cartlens.operators.cleaning import clean_events, rejected_events, without_redeliveries
 from cartlens.operators.features import cart_features
 from cartlens.operators.reports import funnel, monthly_conversion, outcome_prices, segment_abandonment
 from cartlens.operators.sessions import SAME_PASS, SEPARATE_PASS, summarize_sessions
@@ -25,6 +25,7 @@ MONTHLY = "shop_monthly_trend"
 OUTCOME_PRICES = "shop_outcome_prices"
 QUARANTINE = "shop_rejected_events"
 CLEAN_EVENTS = "shop_clean_events"
+UNIQUE_EVENTS = "shop_unique_events"
 
 
 def refresh_quarantine(raw: DataFrame, root: str, name: str = QUARANTINE) -> DataFrame:
@@ -53,6 +54,19 @@ def refresh_clean_events(raw: DataFrame, root: str, name: str = CLEAN_EVENTS) ->
     return spark.read.table(name)
 
 
+def remove_redelivered_events(raw: DataFrame, root: str, name: str = UNIQUE_EVENTS) -> DataFrame:
+    """Publishes the clean events without re-delivered copies, apart from the table that keeps all copies."""
+    spark = raw.sparkSession
+    publish(without_redeliveries(raw).drop("source_file_path", "processing_timestamp"), name, root)
+    tag_table(
+        spark,
+        name,
+        "Events to count: as the clean events, but an event delivered again by another file is here once",
+        {"layer": "silver", "quality": "silver"},
+    )
+    return spark.read.table(name)
+
+
 def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS, first_touch: str = SAME_PASS) -> DataFrame:
     """Recomputes and publishes the sessions table; returns the stored table.
 

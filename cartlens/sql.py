@@ -9,7 +9,7 @@ events, trained models, run ids, file paths) have none.
 
 from __future__ import annotations
 
-from cartlens.operators import cleaning_sql, evaluation_sql, features_sql, fields_sql, quality_sql, reports_sql, sessions_sql
+from cartlens.operators import cleaning_sql, evaluation_sql, features_sql, fields_sql, quality_sql, reports_sql, sessions_sql, shoppers_sql
 from cartlens.plans import late_data_sql
 from cartlens.sources import landing_sql
 
@@ -35,6 +35,8 @@ def reference_sql() -> dict[str, str]:
         "session_funnel_flags": sessions_sql.SESSION_FUNNEL_FLAGS_SQL,
         "session_calendar": sessions_sql.SESSION_CALENDAR_SQL,
         "user_funnel": sessions_sql.USER_FUNNEL_SQL,
+        "user_retention": shoppers_sql.USER_RETENTION_SQL,
+        "recovered_carts": shoppers_sql.RECOVERED_CARTS_SQL,
         "refresh_funnel": reports_sql.FUNNEL_SQL,
         "funnel_by_start_time": reports_sql.FUNNEL_BY_START_TIME_SQL,
         "daily_funnel": reports_sql.DAILY_FUNNEL_SQL,
