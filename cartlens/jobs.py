@@ -405,3 +405,13 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_redelivered_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     return refresh.remove_redelivered_events(raw_events(spark, data_dir), out_root or default_root(spark))
+
+
+def train_early_warning_models(spark: SparkSession, data_dir: str, runs_path: str | None = None) -> DataFrame:
+    first_cart = features_at_first_cart(spark, data_dir)
+    return training.train_early_warning_models(first_cart, runs_path or default_root(spark) + "/early_warning_runs")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = models.calibrate_scores(model_scores(spark, data_dir))
+    return scored.select("score_id", "model", "session_id", "label", "probability", "calibrated")

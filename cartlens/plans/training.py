@@ -13,7 +13,8 @@ from cartlens.operators.features import with_class_weights
 from cartlens.schemas import FOREST, LABEL, LOGISTIC
 from cartlens.sources.tables import checkpointed
 
-RUN_COLUMNS = ("run_id", "run_name", "model", "params", "auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1", "logged_at")
+METRICS = ("auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1")
+RUN_COLUMNS = ("run_id", "run_name", "model", "params", *METRICS, "logged_at")
 
 
 def _params_map(model: Column) -> Column:
@@ -66,15 +67,29 @@ def evaluate(trained: models.TrainedModels) -> DataFrame:
     return evaluation.compare_models(scored)
 
 
-def train_abandonment_models(features: DataFrame, runs_path: str | None = None) -> DataFrame:
-    """Fits both classifiers on the 80% split, evaluates on the 20% hold-out, logs and ranks them."""
-    trained = models.train_on_split(features)
+def _logged_and_ranked(trained: models.TrainedModels, runs_path: str | None) -> DataFrame:
     # Materialise the small comparison once: logging and ranking both read it.
     comparison = checkpointed(evaluate(trained))
     if runs_path:
         log_runs(comparison, runs_path)
-    return evaluation.flag_best(comparison).select(
-        "model", "auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1", "is_best"
+    return evaluation.flag_best(comparison).select("model", *METRICS, "is_best")
+
+
+def train_abandonment_models(features: DataFrame, runs_path: str | None = None) -> DataFrame:
+    """Fits both classifiers on the 80% split, evaluates on the 20% hold-out, logs and ranks them."""
+    return _logged_and_ranked(models.train_on_split(features), runs_path)
+
+
+def train_early_warning_models(first_cart: DataFrame, runs_path: str | None = None) -> DataFrame:
+    """The same training on what is known at a session's first cart event, with the sizes of the split.
+
+    Its metrics tell how well an offer made while the shopper is still there can be aimed.
+    """
+    trained = models.train_on_split(first_cart)
+    train_rows, test_rows = trained.train.count(), trained.test.count()
+    sizes = {"sessions": train_rows + test_rows, "train_rows": train_rows, "test_rows": test_rows}
+    return _logged_and_ranked(trained, runs_path).select(
+        "model", *[F.lit(n).cast("bigint").alias(name) for name, n in sizes.items()], *METRICS, "is_best"
     )
 
 
@@ -137,4 +152,5 @@ __all__: Sequence[str] = (
     "log_runs",
     "temporal_split_evaluation",
     "train_abandonment_models",
+    "train_early_warning_models",
 )

@@ -2,7 +2,7 @@ import itertools
 from collections import Counter
 
 from cartlens import jobs
-from cartlens.operators import cleaning, evaluation, features
+from cartlens.operators import cleaning, evaluation, features, models
 from cartlens.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS, RAW_FIELDS
 from tests.helpers import FILE_A, FILE_B, raw_rows
 
@@ -66,3 +66,23 @@ def test_drift_equals_largest_distribution_gap(spark, data_root):
             assert row.numeric_gap is None and abs(row.label_gap - gap) < 1e-9
     only = evaluation.input_drift(rows.filter(rows.cohort_month == local.cohort_month.max())).collect()
     assert len(only) == 14 and all(r.numeric_gap is None and r.label_gap is None for r in only)
+
+
+def test_calibration_pools_falling_labels(spark, data_root):
+    rows = [(0.2, 0), (0.4, 1), (0.6, 0), (0.8, 1), (0.8, 0), (0.9, None), (None, 1)]
+    scored = spark.createDataFrame([(i, "m", p, y) for i, (p, y) in enumerate(rows)], "id int, model string, probability double, label int")
+    found = [r.calibrated for r in models.calibrate_scores(scored).orderBy("id").collect()]
+    assert found == [0, 0.5, 0.5, 0.5, 0.5, None, None]
+    stored = jobs.calibrate_scores(spark, f"{data_root}/sf0.001").toPandas()
+    for _, rows in stored.groupby("model"):
+        assert abs(rows.calibrated.mean() - rows.label.mean()) < 1e-9
+        assert rows.sort_values("probability").calibrated.is_monotonic_increasing
+
+
+def test_early_warning_models_report_split_and_best(spark, data_root, workdir):
+    rows = jobs.train_early_warning_models(spark, f"{data_root}/sf0.001", f"{workdir}/runs").collect()
+    assert [r.is_best for r in rows].count(True) == 1 and len(rows) == 2
+    for row in rows:
+        assert row.sessions == row.train_rows + row.test_rows > row.test_rows > 0
+        assert all(0 <= row[m] <= 1 for m in ("auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1"))
+    assert spark.read.parquet(f"{workdir}/runs").count() == 2
