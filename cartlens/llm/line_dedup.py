@@ -26,7 +26,7 @@ an id come before all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,44 +39,44 @@ from cartlens.sources.tables import checkpointed
 THRESHOLD = 0.8
 SEED = 42
 COUNT_BITS = 18
+WORD_BITS = 44
 FILTER_BITS = 24
 _KEEP = 1 << 19
-_MASK = (1 << 64) - 1
-
-
-class WordHashes(dict):
-    """Word hashes, kept for words that come again."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KEEP:
-            self.clear()
-        value = self[word] = self.make(xxhash.xxh64_intdigest(word, SEED))
-        return value
-
-    def make(self, value: int) -> int:
-        return value >> (64 - COUNT_BITS)
-
-
-class WordOrder(WordHashes):
-    """Numbers words so that rarer ones come first: the rank of their count, then the rest of their hash."""
-
-    def __init__(self, ranks: list[int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def make(self, value: int) -> int:
-        rest = 63 - COUNT_BITS
-        return self.ranks[value >> (64 - COUNT_BITS)] << rest | value & ((1 << rest) - 1)
-
-
-def word_ranks(texts: DataFrame) -> list[int]:
+_PORTION = 1 << 20
+_FACTOR = 0x9E3779B97F4A7C15
+_CHARACTERS = np.array([0 if bytes([c]).isspace() else xxhash.xxh64_intdigest(bytes([c]), SEED) for c in range(256)], dtype=np.uint64)
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``_FACTOR`` and of its inverse modulo 2**64, from 0 on."""
+    up, down = (np.full(size, f, dtype=np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of every word of ``text``: the line it is in, from 0, and a 64-bit polynomial hash of its bytes."""
+    chars = np.frombuffer(text, dtype=np.uint8)
+    space = (chars == 32) | (chars - np.uint8(9) < 5)
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    if not len(starts):
+        return starts, starts.astype(np.uint64)
+    up, down = _powers(1 << len(text).bit_length())
+    hashes = np.add.reduceat(_CHARACTERS[chars] * up[: len(chars)], starts) * down[starts]
+    for shift in (32, 29):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(_FACTOR)
+    return np.cumsum(chars == 10)[starts], hashes ^ (hashes >> np.uint64(32))
+
+
+def word_ranks(texts: DataFrame) -> np.ndarray:
     """Rank of each hash bucket by the number of words in it, over all ``texts`` (text as binary)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, counts = WordHashes(), np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
-            found = chain.from_iterable((text.as_py() or b"").split() for text in batch.column(0))
-            counts += np.bincount(np.fromiter(map(buckets.__getitem__, found), np.int64), minlength=len(counts))
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for _, lines in _portions(batches, repeats=True):
+            _, hashes = word_hashes(b"\n".join(lines))
+            counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["bucket", "words"])
 
@@ -85,18 +85,49 @@ def word_ranks(texts: DataFrame) -> list[int]:
     counts[summed["bucket"]] = summed["words"]
     ranks = np.empty(len(counts), dtype=np.int64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    return ranks.tolist()
+    return ranks
 
 
-def _distinct_lines(text: bytes | None, seen: set[int]) -> Iterator[tuple[int, bytes]]:
-    """(hash, line) of the lines of a text that this task has not met lately."""
-    for line in (text or b"").split(b"\n"):
-        key = xxhash.xxh64_intdigest(line, SEED)
-        if key not in seen:
-            if len(seen) >= _KEEP:
-                seen.clear()
-            seen.add(key)
-            yield key, line
+def _portions(batches: Iterator[pa.RecordBatch], repeats: bool = False, wanted: bytes | None = None) -> Iterator[tuple[list[int], list[bytes]]]:
+    """(hashes, lines) of the texts' lines, about a megabyte at a time.
+
+    With ``repeats``, lines are whole texts, without hashes.  Otherwise lines that
+    the task has met lately are left out, and those that are not in the bitmap ``wanted``.
+    """
+    seen, keys, lines, size = set(), [], [], 0
+    low = (1 << FILTER_BITS) - 1
+    for batch in batches:
+        for value in batch.column(0):
+            text = value.as_py() or b""
+            for line in [text] if repeats else text.split(b"\n"):
+                if not repeats:
+                    key = xxhash.xxh64_intdigest(line, SEED)
+                    if key in seen or wanted and not wanted[(key & low) >> 3] >> (key & 7) & 1:
+                        continue
+                    if len(seen) >= _KEEP:
+                        seen.clear()
+                    seen.add(key)
+                    keys.append(key)
+                lines.append(line)
+                size += len(line) + 1
+                if size >= _PORTION or len(lines) >= _KEEP:
+                    yield keys, lines
+                    keys, lines, size = [], [], 0
+    if lines:
+        yield keys, lines
+
+
+def _sorted_sets(lines: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(words, sizes): the distinct words of each line as numbers, rarest first, one line after the other, and their number by line.
+
+    A word's number is the rank of its count, then the rest of its hash.
+    """
+    of, hashes = word_hashes(b"\n".join(lines))
+    rest = WORD_BITS - COUNT_BITS
+    numbers = ranks[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << rest | (hashes & np.uint64((1 << rest) - 1)).astype(np.int64)
+    both = np.sort(of << WORD_BITS | numbers)
+    both = both[np.flatnonzero(np.diff(both, prepend=-1))]
+    return both & ((1 << WORD_BITS) - 1), np.bincount(both >> WORD_BITS, minlength=len(lines))
 
 
 def _needed(size: Column, share: float) -> Column:
@@ -104,50 +135,38 @@ def _needed(size: Column, share: float) -> Column:
     return F.ceil(size * share - 1e-9)
 
 
-def _prefixes(texts: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
+def _prefixes(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
     """(word, line, size, place, parity): the rarest words of each line, as many as the threshold asks for.
 
     Bit k of ``parity`` tells whether an odd number of the line's words hash to k.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, seen = WordOrder(ranks), set()
-        for batch in batches:
-            words, lines, sizes = [], [], []
-            for text in batch.column(0):
-                for key, line in _distinct_lines(text.as_py(), seen):
-                    found = sorted(set(map(order.__getitem__, line.split())))
-                    if found:
-                        words += found
-                        lines.append(key), sizes.append(len(found))
-            if not lines:
+        for keys, lines in _portions(batches):
+            words, sizes = _sorted_sets(lines, ranks)
+            worded = np.flatnonzero(sizes)
+            if not len(worded):
                 continue
-            words, lines, sizes = np.array(words, dtype=np.int64), np.array(lines, dtype=np.uint64).view(np.int64), np.array(sizes, dtype=np.int32)
-            starts = np.cumsum(sizes, dtype=np.int64) - sizes
+            keys, sizes = np.array(keys, dtype=np.uint64).view(np.int64)[worded], sizes[worded]
+            starts = np.cumsum(sizes) - sizes
             parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
             place = np.arange(len(words)) - np.repeat(starts, sizes)
             kept = np.flatnonzero(place <= np.repeat(sizes - np.ceil(threshold * sizes - 1e-9), sizes))
-            of = np.repeat(np.arange(len(lines)), sizes)[kept]
-            columns = [words[kept], lines[of], sizes[of], place[kept].astype(np.int32), parity[of]]
-            for start in range(0, len(kept), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(c[start : start + (1 << 18)]) for c in columns], ["word", "line", "size", "place", "parity"])
+            of = np.repeat(np.arange(len(keys)), sizes)[kept]
+            columns = [words[kept], keys[of], sizes[of].astype(np.int32), place[kept].astype(np.int32), parity[of]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "line", "size", "place", "parity"])
 
     return texts.mapInArrow(run, "word long, line long, size int, place int, parity long")
 
 
-def _word_sets(texts: DataFrame, ranks: list[int], wanted: bytes) -> DataFrame:
+def _word_sets(texts: DataFrame, ranks: np.ndarray, wanted: bytes) -> DataFrame:
     """(line, words) of the distinct lines whose hash is in the bitmap ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, seen, low = WordOrder(ranks), set(), (1 << FILTER_BITS) - 1
-        for batch in batches:
-            keys, sets = [], []
-            for text in batch.column(0):
-                for key, line in _distinct_lines(text.as_py(), seen):
-                    if wanted[(key & low) >> 3] >> (key & 7) & 1:
-                        keys.append(key)
-                        sets.append(sorted(set(map(order.__getitem__, line.split()))))
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["line", "words"])
+        for keys, lines in _portions(batches, wanted=wanted):
+            words, sizes = _sorted_sets(lines, ranks)
+            sets = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(words))
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), sets], ["line", "words"])
 
     return texts.mapInArrow(run, "line long, words array<long>").repartition("line").distinct()
 
