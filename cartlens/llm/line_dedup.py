@@ -74,7 +74,7 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for _, lines in _portions(batches, repeats=True):
+        for _, lines in _portions((0, text) for text in _texts(batches)):
             _, hashes = word_hashes(b"\n".join(lines))
             counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
         used = np.flatnonzero(counts)
@@ -88,33 +88,36 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _portions(batches: Iterator[pa.RecordBatch], repeats: bool = False, wanted: bytes | None = None) -> Iterator[tuple[list[int], list[bytes]]]:
-    """(hashes, lines) of the texts' lines, about a megabyte at a time.
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (text.as_py() or b"" for batch in batches for text in batch.column(0))
 
-    With ``repeats``, lines are whole texts, without hashes.  Otherwise lines that
-    the task has met lately are left out, and those that are not in the bitmap ``wanted``.
-    """
-    seen, keys, lines, size = set(), [], [], 0
-    low = (1 << FILTER_BITS) - 1
-    for batch in batches:
-        for value in batch.column(0):
-            text = value.as_py() or b""
-            for line in [text] if repeats else text.split(b"\n"):
-                if not repeats:
-                    key = xxhash.xxh64_intdigest(line, SEED)
-                    if key in seen or wanted and not wanted[(key & low) >> 3] >> (key & 7) & 1:
-                        continue
-                    if len(seen) >= _KEEP:
-                        seen.clear()
-                    seen.add(key)
-                    keys.append(key)
-                lines.append(line)
-                size += len(line) + 1
-                if size >= _PORTION or len(lines) >= _KEEP:
-                    yield keys, lines
-                    keys, lines, size = [], [], 0
-    if lines:
-        yield keys, lines
+
+def _distinct_lines(batches: Iterator[pa.RecordBatch], wanted: bytes | None = None) -> Iterator[tuple[int, bytes]]:
+    """(hash, line) of the lines that this task has not met lately; with a bitmap ``wanted``, only of those in it."""
+    seen, low = set(), (1 << FILTER_BITS) - 1
+    for text in _texts(batches):
+        for line in text.split(b"\n"):
+            key = xxhash.xxh64_intdigest(line, SEED)
+            if key in seen or wanted and not wanted[(key & low) >> 3] >> (key & 7) & 1:
+                continue
+            if len(seen) >= _KEEP:
+                seen.clear()
+            seen.add(key)
+            yield key, line
+
+
+def _portions(lines: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The hashes and the lines of ``lines``, about a megabyte at a time."""
+    keys, found, size = [], [], 0
+    for key, line in lines:
+        keys.append(key)
+        found.append(line)
+        size += len(line) + 1
+        if size >= _PORTION or len(found) >= _KEEP:
+            yield keys, found
+            keys, found, size = [], [], 0
+    if found:
+        yield keys, found
 
 
 def _sorted_sets(lines: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +145,7 @@ def _prefixes(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFram
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lines in _portions(batches):
+        for keys, lines in _portions(_distinct_lines(batches)):
             words, sizes = _sorted_sets(lines, ranks)
             worded = np.flatnonzero(sizes)
             if not len(worded):
@@ -163,7 +166,7 @@ def _word_sets(texts: DataFrame, ranks: np.ndarray, wanted: bytes) -> DataFrame:
     """(line, words) of the distinct lines whose hash is in the bitmap ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lines in _portions(batches, wanted=wanted):
+        for keys, lines in _portions(_distinct_lines(batches, wanted)):
             words, sizes = _sorted_sets(lines, ranks)
             sets = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(words))
             yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), sets], ["line", "words"])

@@ -198,6 +198,17 @@ def test_token_totals_count_each_batch_once(spark, workdir):
     assert [tuple(r) for r in ledger.totals().collect()] == [("a", "en", "v1", 2, 13)]
 
 
+def test_word_hashes_tell_words_apart_wherever_they_stand():
+    draw = random.Random(4)
+    words = ["ab", "ba", "aab", "aba", "é", "è", "\u00a0", "\x00", "\x00\x00", "x" * 5000, "x" * 5001, *(f"w{i}" for i in range(3000))]
+    text = "".join(draw.choice(words) + draw.choice([" ", "\t", "\r\n", "  ", "\x0b\x0c", "\n\n"]) for _ in range(20000)).encode()
+    lines, hashes = line_dedup.word_hashes(b" " + text)
+    assert lines.tolist() == [n for n, line in enumerate(text.split(b"\n")) for _ in line.split()]
+    pairs = set(zip(text.split(), hashes.tolist()))
+    assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
+    assert all(len(part) == 0 for blank in (b"", b" \n\t") for part in line_dedup.word_hashes(blank))
+
+
 def test_similar_lines_equal_brute_force(spark):
     draw = random.Random(9)
     lines = [prose(i, draw.randrange(1, 25), 60) for i in range(40)]
