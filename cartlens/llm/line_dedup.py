@@ -1,14 +1,14 @@
 """Removes lines that are nearly equal to an earlier line of the corpus.
 
 Two lines match when the Jaccard similarity of their word sets is ``THRESHOLD`` or
-more.  All matches are found, by an exact set-similarity join:
+more.  Every line with an earlier match is found, by an exact set-similarity join:
 
 * the words of a line are ordered by rarity, so its first words are its rarest;
 * two matching lines share a word among the first few of each (prefix filter);
 * their sizes are close (length filter), and enough words follow the shared one
   in both (positional filter);
 * a 64-bit parity of each word set bounds how many words two lines can share;
-* the pairs left are verified on their whole word sets.
+* the pairs left are verified on their whole word sets, until a line has a match.
 
 Equal lines meet in one row before the join, so a line that is everywhere costs
 as much as any other.  Rarity comes from counts over all texts in a table of
@@ -185,28 +185,45 @@ def _bitmap(keys: DataFrame) -> bytes:
     return bytes(bits)
 
 
-def similar_lines(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines whose word sets have a Jaccard similarity of ``threshold`` or more."""
-    texts = docs.select(F.col(text).cast("binary").alias("text"))
-    ranks = word_ranks(texts)
+def candidate_pairs(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs (a, b, gap) of hashes of different lines that pass all filters; ``gap`` is the number of differing parity bits."""
     prefixes = _prefixes(texts, ranks, threshold).repartition("word").distinct()
     small, large = (prefixes.select("word", *(F.col(c).alias(f"{c}_{n}") for c in ("line", "size", "place", "parity"))) for n in "ab")
-    overlap = threshold / (1 + threshold)
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed = _needed(size_a + size_b, overlap)
+    needed = _needed(size_a + size_b, threshold / (1 + threshold))
     ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("line_a") < F.col("line_b")))
     length = size_a >= _needed(size_b, threshold)
     position = F.least(size_a - F.col("place_a"), size_b - F.col("place_b")) >= needed
     # Each differing parity bit stands for a word that only one of the lines has.
-    parity = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= size_a + size_b - 2 * needed
-    found = small.join(large, "word").filter(ordered & length & position & parity)
-    pairs = checkpointed(found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct())
-    wanted = _bitmap(pairs.select(F.explode(F.array("a", "b")).alias("line")))
+    gap = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    found = small.join(large, "word").filter(ordered & length & position & (gap <= size_a + size_b - 2 * needed))
+    return found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b"), gap.alias("gap")).distinct()
+
+
+def verified(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs (line, other) whose word sets have a Jaccard similarity of ``threshold`` or more."""
+    wanted = _bitmap(pairs.select(F.explode(F.array("line", "other")).alias("line")))
     sets = _word_sets(texts, ranks, wanted)
-    first, second = (sets.select(F.col("line").alias(n), F.col("words").alias(f"words_{n}")) for n in "ab")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    both = pairs.join(first, "a").join(second, "b")
-    return both.filter(shared >= _needed(F.size("words_a") + F.size("words_b"), overlap)).select("a", "b")
+    both = pairs.join(sets, "line").join(sets.toDF("other", "other_words"), "other")
+    shared = F.size(F.array_intersect("words", "other_words"))
+    return both.filter(shared >= _needed(F.size("words") + F.size("other_words"), threshold / (1 + threshold))).select("line", "other")
+
+
+def lines_with_earlier_match(texts: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Each ``line`` of ``first`` (line, first) that matches another line whose ``first`` is smaller.
+
+    One match settles a line, so its closest candidate is verified first, and
+    the others only where that one fails.
+    """
+    ranks = word_ranks(texts)
+    placed = candidate_pairs(texts, ranks, threshold).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
+    later = F.col("first_a") > F.col("first_b")
+    line, other = F.when(later, F.col("a")).otherwise(F.col("b")), F.when(later, F.col("b")).otherwise(F.col("a"))
+    pairs = checkpointed(placed.filter("first_a <> first_b").select(line.alias("line"), other.alias("other"), "gap"))
+    closest = pairs.groupBy("line").agg(F.min(F.struct("gap", "other")).alias("best")).select("line", "best.other")
+    settled = checkpointed(verified(closest, texts, ranks, threshold).select("line"))
+    open_pairs = checkpointed(pairs.select("line", "other").join(settled, "line", "left_anti"))
+    return settled.union(verified(open_pairs, texts, ranks, threshold).select("line").distinct())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -215,11 +232,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     worded = split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     lines = checkpointed(worded.select(F.xxhash64("line").alias("line"), F.struct("id", "place").alias("at")))
     first = checkpointed(lines.groupBy("line").agg(F.min("at").alias("first")))
-    links = checkpointed(similar_lines(docs, text, threshold))
-    both = links.union(links.select("b", "a")).toDF("line", "other")
-    near = both.join(first.withColumnRenamed("line", "other"), "other").groupBy("line").agg(F.min("first").alias("near"))
-    earliest = first.join(near, "line", "left").select("line", F.least("first", "near").alias("earliest"))
-    later = lines.join(earliest, "line").filter(F.col("at") > F.col("earliest"))
+    matched = lines_with_earlier_match(docs.select(F.col(text).cast("binary").alias("text")), first, threshold)
+    known = first.join(matched.withColumn("matched", F.lit(True)), "line", "left")
+    later = lines.join(known, "line").filter(F.col("matched") | (F.col("at") > F.col("first")))
     removed = later.groupBy("at.id").agg(F.sort_array(F.collect_set("at.place")).alias("removed"))
     sizes = docs.select(F.col(id_col).alias("id"), F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0)).alias("lines"))
     found = sizes.join(removed.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left").drop("of")
