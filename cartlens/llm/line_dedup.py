@@ -41,6 +41,7 @@ SEED = 42
 COUNT_BITS = 18
 WORD_BITS = 44
 FILTER_BITS = 24
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEEP = 1 << 19
 _PORTION = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
@@ -185,6 +186,18 @@ def _bitmap(keys: DataFrame) -> bytes:
     return bytes(bits)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed; Spark then deletes the shuffle files behind it, which outweigh the input."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        # A query takes the setting when it is made, so it is made anew.
+        return checkpointed(df.select("*"))
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def candidate_pairs(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
     """Pairs (a, b, gap) of hashes of different lines that pass all filters; ``gap`` is the number of differing parity bits."""
     prefixes = _prefixes(texts, ranks, threshold).repartition("word").distinct()
@@ -219,10 +232,10 @@ def lines_with_earlier_match(texts: DataFrame, first: DataFrame, threshold: floa
     placed = candidate_pairs(texts, ranks, threshold).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
     later = F.col("first_a") > F.col("first_b")
     line, other = F.when(later, F.col("a")).otherwise(F.col("b")), F.when(later, F.col("b")).otherwise(F.col("a"))
-    pairs = checkpointed(placed.filter("first_a <> first_b").select(line.alias("line"), other.alias("other"), "gap"))
+    pairs = _stored(placed.filter("first_a <> first_b").select(line.alias("line"), other.alias("other"), "gap"))
     closest = pairs.groupBy("line").agg(F.min(F.struct("gap", "other")).alias("best")).select("line", "best.other")
-    settled = checkpointed(verified(closest, texts, ranks, threshold).select("line"))
-    open_pairs = checkpointed(pairs.select("line", "other").join(settled, "line", "left_anti"))
+    settled = _stored(verified(closest, texts, ranks, threshold).select("line"))
+    open_pairs = _stored(pairs.select("line", "other").join(settled, "line", "left_anti"))
     return settled.union(verified(open_pairs, texts, ranks, threshold).select("line").distinct())
 
 
@@ -230,8 +243,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """(id, lines, removed) of every document: its number of lines, and the places from 0 of those that match an earlier one."""
     split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     worded = split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    lines = checkpointed(worded.select(F.xxhash64("line").alias("line"), F.struct("id", "place").alias("at")))
-    first = checkpointed(lines.groupBy("line").agg(F.min("at").alias("first")))
+    lines = _stored(worded.select(F.xxhash64("line").alias("line"), F.struct("id", "place").alias("at")))
+    first = _stored(lines.groupBy("line").agg(F.min("at").alias("first")))
     matched = lines_with_earlier_match(docs.select(F.col(text).cast("binary").alias("text")), first, threshold)
     known = first.join(matched.withColumn("matched", F.lit(True)), "line", "left")
     later = lines.join(known, "line").filter(F.col("matched") | (F.col("at") > F.col("first")))
