@@ -26,6 +26,8 @@ BOILERPLATE = (
     r"|subscribe to our|sign up for our|click here to"
 )
 
+BOILERPLATE_PERCENT = 10
+
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -39,14 +41,16 @@ def failed_line_rule(line: Column) -> Column:
 
     ``punctuation``: more than a fifth of the line is marks, two marks being
     allowed to any line.  ``navigation``: three separators or more, one for
-    every four words at least.  ``boilerplate``: a cookie or sign-up phrase.
+    every four words at least.  ``boilerplate``: cookie, policy or sign-up phrases
+    that make up a tenth of the words, so an article that mentions one stays.
     Licence notices stay, as they say how a text may be used.
     """
     separators = matches(line, SEPARATORS)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
     return (
         F.when(matches(line, MARKS) > 0.2 * F.length(line) + 2, "punctuation")
         .when((separators >= 3) & (4 * separators >= F.size(words(line))), "navigation")
-        .when(line.rlike(BOILERPLATE), "boilerplate")
+        .when(line.rlike(BOILERPLATE) & (100 * F.size(words(phrases)) >= BOILERPLATE_PERCENT * F.size(words(line))), "boilerplate")
     )
 
 

@@ -75,6 +75,15 @@ def test_quality_counts_and_verdicts(spark):
     assert [rows[k].kept for k in (2, 3, 4)] == [True, False, True]
 
 
+def test_boilerplate_phrases_fail_short_lines_only(spark):
+    article = f"{prose(6, 150, 100000)} changed its privacy policy {prose(7, 150, 100000)}"
+    notices = ["This site uses cookies to give you the best experience.", "Privacy policy", "Click here to read our terms of use and privacy policy."]
+    texts = [(1, article), (2, "\n".join([article, *notices])), (3, " ".join(notices * 9))]
+    rows = {r.doc_id: r for r in quality.judge_documents(frame(spark, texts)).collect()}
+    assert (rows[1].kept, rows[1].lost_share) == (True, 0)
+    assert [rows[k].clean_text for k in (1, 2, 3)] == [article, article, ""]
+
+
 def test_simhash_links_all_close_fingerprints(spark):
     draw = random.Random(7)
     seeds = [draw.getrandbits(64) for _ in range(60)]
