@@ -7,8 +7,8 @@ language may hold several styles.  A text gets the language of the centroid with
 the highest cosine, and is rejected as ``und`` when it is farther from that
 centroid than nearly all training texts are.
 
-Training uses at most about ``SAMPLE`` labelled texts per language, picked by the
-hash of their text; prediction reads nothing but the text.  NULL texts and texts
+Training uses at most about ``SAMPLE`` different labelled texts per language, picked
+by the hash of their text, copies counting once; prediction reads nothing but the text.  NULL texts and texts
 without a letter are ``und`` with score 0, as is everything when there are no
 labelled texts.
 """
@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text") / float(1 << 64) + 0.5)
     # One row per language: the label set.
-    shares = {r["lang"]: min(1.0, sample / r["count"]) for r in usable.groupBy("lang").count().collect()}
+    shares = {r["lang"]: min(1.0, sample / r["texts"]) for r in usable.groupBy("lang").agg(F.count_distinct("draw").alias("texts")).collect()}
     if not shares:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), np.ones(BUCKETS))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
@@ -109,7 +109,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
                     ["lang", "draw", "places", "counts"],
                 )
 
-    chosen = usable.filter(F.col("draw") < share).select("lang", "text", "draw")
+    chosen = usable.filter(F.col("draw") < share).groupBy("lang", "draw").agg(F.first("text").alias("text")).select("lang", "text", "draw")
     counted = checkpointed(chosen.mapInArrow(vectors, "lang string, draw double, places array<int>, counts array<long>"))
     seen = {r["place"]: r["count"] for r in counted.select(F.explode("places").alias("place")).groupBy("place").count().collect()}
     documents = counted.count()

@@ -175,6 +175,14 @@ def test_language_accuracy_on_held_out_texts(spark):
     assert (found[500].lang, found[501].score) == ("und", 0.0)
 
 
+def test_language_of_many_copies_is_learned_from_its_other_texts(spark):
+    few = [(prose(i, 20), "xa") for i in range(30)]
+    docs = spark.createDataFrame([*few, *[few[0]] * 3000, *((f"ñu çé {i}", "yb") for i in range(30))], "text string, lang string")
+    model = language.fit(docs, sample=25)
+    assert set(model.languages) == {"xa", "yb"}
+    assert model.languages.count("xa") == language.CENTROIDS
+
+
 def test_strict_personal_data_equals_plain_patterns():
     """The addresses and numbers are made up for the test."""
     text = "x@@a.b.c q@w..e a.b@c-d.org,1.2.3.4.5.6.7.8 999.1.1.1, 4111 1111-1111 1111 +1 (555) 010-9999 x 0001.2.3.255 " + "1" * 20000 + " " + "a" * 20000
