@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
+from cartlens.llm.text import document_key
 from cartlens.sources.tables import checkpointed
 
 SHINGLE_WORDS = 3
@@ -103,14 +104,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest id.
+    """``docs`` with one document of each component: that with the smallest id, or one without an id if none has any.
 
-    Rows that repeat an id are one document and only one of them stays; rows
-    without an id can't be told apart by it and all stay.
+    Documents that share an id but not their text are told apart by the text.
     """
-    found = checkpointed(near_duplicates(docs, id_col, text))
-    later = found.filter("id <> component_id").select(F.col("id").alias(id_col)).distinct()
-    kept = docs.join(later, id_col, "left_anti")
-    if found.filter("id IS NOT NULL").groupBy("id").count().filter("count > 1").isEmpty():
-        return kept
-    return kept.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.filter(F.col(id_col).isNull()))
+    keyed = docs.withColumn("__key", document_key(id_col, text))
+    found = checkpointed(near_duplicates(keyed, "__key", text))
+    later = found.filter("id <> component_id").select(F.col("id").alias("__key")).distinct()
+    kept = keyed.join(later, "__key", "left_anti")
+    if not found.groupBy("id").count().filter("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["__key"])
+    return kept.select(*docs.columns)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 
 
+def document_key(id_col: str, text: str) -> Column:
+    """Tells documents apart by id and text, also where ids repeat or are missing; those without an id come last."""
+    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("text"))
+
+
 def words(text: Column) -> Column:
     """The words of ``text`` in order; NULL and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")

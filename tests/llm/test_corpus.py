@@ -100,6 +100,12 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [2, 8, 9]
 
 
+def test_documents_sharing_an_id_stand_for_their_own_groups(spark):
+    first, second = prose(13, 400, 100000), prose(14, 400, 100000)
+    docs = frame(spark, [(1, first), (5, first.upper()), (5, second), (5, second), (7, second.upper())])
+    assert sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [(1, first), (5, second)]
+
+
 def test_edit_distance_equals_the_full_table():
     draw = random.Random(3)
     for _ in range(200):
