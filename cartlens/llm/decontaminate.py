@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.text import document_key
+
 EDIT_SHARE = 0.2
 MIN_WORDS = 5
 BLOCK_BYTES = 16 << 20
@@ -173,6 +175,7 @@ def find_leaks(
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents in which a benchmark item was found; rows without an id stay."""
-    leaked = find_leaks(docs, benchmark, id_col, text=text).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(leaked, id_col, "left_anti")
+    """``docs`` without the documents in which a benchmark item was found, whether or not they have an id of their own."""
+    keyed = docs.withColumn("__key", document_key(id_col, text))
+    leaked = find_leaks(keyed, benchmark, "__key", text=text).select(F.col("id").alias("__key")).distinct()
+    return keyed.join(leaked, "__key", "left_anti").select(*docs.columns)

@@ -133,6 +133,15 @@ def test_edited_benchmark_items_are_found(spark):
         assert sorted((r.id, r.item, r.distance) for r in found) == [(0, 7, 0), (1, 7, 5)]
 
 
+def test_documents_without_an_id_are_checked_by_their_text(spark):
+    item, clean = prose(22, 40, 100000), prose(23, 400, 100000)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = frame(spark, [(None, f"before {item} after"), (None, clean), (None, clean.upper()), (4, item), (4, "clean words")])
+    left = decontaminate.drop_leaked(docs, items)
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, clean.upper()), (0, clean), (4, "clean words")]
+    assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(left).collect()) == [0, 4]
+
+
 def test_mix_meets_its_targets_on_any_partitioning(spark):
     draw = random.Random(5)
     sources = ["a"] * 3000 + ["b"] * 400 + [None] * 200
