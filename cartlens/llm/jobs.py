@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import decontaminate, language, line_dedup, mixing, packing, personal, quality, sharding, simhash
+from cartlens.llm import (
+    certified_packing,
+    decontaminate,
+    language,
+    line_dedup,
+    manifest,
+    mixing,
+    packing,
+    personal,
+    quality,
+    sharding,
+    simhash,
+    vector_codes,
+)
+from cartlens.llm.storage import stored
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +101,30 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that nearly equal an earlier line of the corpus."""
     found = line_dedup.repeated_lines(documents(spark, data_dir))
     return found.select(F.col("id").alias("doc_id"), F.col("lines").alias("n_lines"), F.size("removed").alias("n_removed"), "removed")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every vector with its error, the error of its label and the digest of the codebooks."""
+    coded, book = vector_codes.compress(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+    found = vector_codes.with_label_error(stored(coded))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.codebook_digest(book)).alias("codebooks_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf and proof of every document, and whether it verifies; one document in seven is checked with a wrong length, which must fail."""
+    docs = documents(spark, data_dir)
+    leaf = lambda n_chars: manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = stored(docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(changed, leaf(F.col("n_chars") + 1)).alias("tampered")))
+    proven = manifest.manifest(leaves)
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    root = manifest.folded(F.coalesce("tampered", "leaf"), F.col("proof"))
+    found = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Place of every document's pieces in as few sequences as possible, with a checksum of their token ids."""
+    pieces = certified_packing.token_pieces(documents(spark, data_dir), vocabulary or vocabulary_file("word_bpe_49k.json"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").withColumnRenamed("id", "doc_id")
+    return certified_packing.pack_pieces(summed)
