@@ -56,7 +56,9 @@ class WordEncoder(dict):
         (self.mark,) = self._ids("\0")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # The fast form doesn't track where tokens stand in the text.
+        (made,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(made.ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
         ids = self._ids(" \0 ".join(words))
