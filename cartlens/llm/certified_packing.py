@@ -30,6 +30,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,18 +41,22 @@ from cartlens.llm.storage import stored
 LENGTH = 2048
 END = 0
 BLOCK = 1 << 15
-_KEEP = 1 << 19
+_PORTION = 1 << 24
+_RUN = 64
+# A letter or digit, and a mark that starts a token after it.  An apostrophe may belong to the letters behind it, a bar to a special token.
+_MARK = r"([0-9A-Za-zß-öø-ÿ])([!-&(-/:-@\[-`{}~])"
 
 
-class WordEncoder(dict):
-    """Token ids of texts by a vocabulary whose tokens never cross white space, as little-endian 32-bit numbers.
+class WordEncoder:
+    """Token ids of texts by a vocabulary whose tokens never cross white space.
 
-    Every word is encoded once and looked up when it comes again.  New words are
-    encoded together, parted by NUL, which has a token of its own.
+    The different words of many texts are encoded together, parted by NUL, which
+    has a token of its own, and their ids are then gathered in the texts' order.
+    The vocabulary ignores case and never joins a letter with a mark after it, so
+    words are lowered and cut there first, which leaves fewer different ones.
     """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         (self.mark,) = self._ids("\0")
 
@@ -60,41 +65,61 @@ class WordEncoder(dict):
         (made,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(made.ids, dtype="<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        ids = self._ids(" \0 ".join(words))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the ids of all ``words`` in a row, and where each one's start and end."""
+        marked = {i: self._ids(word) for i, word in enumerate(words) if "\0" in word}
+        plain = ["" if i in marked else word for i, word in enumerate(words)]
+        # Runs of some hundred words are encoded faster than one long text.
+        runs = [self._ids(" \0 ".join(plain[at : at + _RUN]) + " \0") for at in range(0, len(plain), _RUN)]
+        ids = np.concatenate(runs)[:-1] if runs else np.zeros(0, "<u4")
         cuts = np.flatnonzero(ids == self.mark)
-        whole, starts, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
-        self.update((word, whole[start:end]) for word, start, end in zip(words, starts, ends))
-
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        if "\0" in text:
-            return self._ids(text).tobytes()
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self]
-        if len(self) + len(new) > _KEEP:
-            self.clear()
-            new = list(set(words))
-        if new:
-            self._learn(new)
-        return b"".join(map(self.__getitem__, words))
+        sizes = np.diff(cuts, prepend=-1, append=len(ids)) - 1
+        ids = np.delete(ids, cuts)
+        for i, found in marked.items():
+            at = int(sizes[:i].sum())
+            ids, sizes[i] = np.concatenate((ids[:at], found, ids[at:])), len(found)
+        return ids, np.concatenate(([0], np.cumsum(sizes)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the ids of all ``texts`` in a row, and where each one's start and end; NULL has none."""
+        plain = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if not pc.any(pc.match_substring(plain, "<|")).as_py():
+            # Special tokens do tell cases apart.
+            plain = pc.ascii_lower(plain)
+        split = pc.split_pattern(pc.replace_substring_regex(plain, _MARK, r"\1 \2"), " ")
+        coded = split.flatten().dictionary_encode()
+        ids, bounds = self._encode_words(coded.dictionary.to_pylist())
+        words = coded.indices.to_numpy()
+        starts, sizes = bounds[words], np.diff(bounds)[words]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        taken = np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])
+        return ids[taken], ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of bounded size together, with the place of each run's first."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // _PORTION
+    starts = np.flatnonzero(np.diff(reached, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield start, texts.slice(start, end - start)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text", length: int = LENGTH, end: int = END) -> DataFrame:
     """(id, piece, start, length, ids) of all ``docs``: their tokens by the vocabulary file at ``vocabulary``, in pieces of ``length`` at most."""
     rules, closing = Path(vocabulary).read_text(), np.array([end], dtype="<u4").tobytes()
-    names = ["id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(rules)
         for batch in batches:
-            rows = []
-            for place, value in enumerate(batch.column(1)):
-                ids = encoder.encode(value.as_py()) + closing
-                rows += [(place, at // length, at, ids[4 * at : 4 * (at + length)]) for at in range(0, len(ids) // 4, length)]
-            places, pieces, starts, ids = zip(*rows) if rows else [()] * 4
-            columns = [pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(places, pa.int64())), *columns], names)
+            for first, texts in _portions(batch.column(1)):
+                ids, bounds = encoder.encode(texts)
+                flat, rows = ids.tobytes(), []
+                for place, (start, stop) in enumerate(zip(bounds.tolist(), bounds[1:].tolist()), first):
+                    own = flat[4 * start : 4 * stop] + closing
+                    rows += [(place, at // length, at, own[4 * at : 4 * (at + length)]) for at in range(0, len(own) // 4, length)]
+                places, pieces, starts, made = zip(*rows)
+                columns = [pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in made], pa.int64()), pa.array(made, pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(places)), *columns], ["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text).mapInArrow(run, f"id {kind}, piece int, start long, length long, ids binary")

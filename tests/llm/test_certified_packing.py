@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,9 +19,12 @@ def vocabulary():
 def test_words_encode_as_whole_texts_do(vocabulary):
     draw, encoder, whole = random.Random(1), packing.WordEncoder(open(vocabulary).read()), Tokenizer.from_file(vocabulary)
     signs = [" ", " ", "\n", "\t", "\x1c", " ", "a", "B", "é", "é", "́", "Σ", "İ", "1", "'s", "'", "<|endoftext|>", "<|", "|>", "😀", "中", "!", "_", "\r\n", "\x00", "#"]
-    for _ in range(3000):
-        text = "".join(draw.choices(signs, k=draw.randrange(14)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts = [None, *("".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(3000))]
+    for part in (texts, [t for t in texts if t and "<|" not in t], texts[:1], texts[7:8]):
+        ids, bounds = encoder.encode(pa.array(part, pa.string()))
+        assert len(bounds) == len(part) + 1
+        for text, start, end in zip(part, bounds, bounds[1:]):
+            assert ids[start:end].tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
 def test_packed_tokens_give_the_texts_back(spark, vocabulary):
