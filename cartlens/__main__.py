@@ -16,6 +16,7 @@ import inspect
 import sys
 
 from cartlens import jobs
+from cartlens.operators.reports import preview
 
 # Helpers of the jobs module that are not jobs themselves.
 _NOT_JOBS = {"table_path", "default_root", "raw_events", "clean", "session_table", "cart_feature_table", "model_scores", "landing_lines"}
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data_dir:
         parser.error("data_dir is required")
-    getattr(jobs, args.job)(_session(), args.data_dir).show(args.rows, truncate=False)
+    preview(getattr(jobs, args.job)(_session(), args.data_dir), args.rows).show(args.rows, truncate=False)
     return 0
 
 

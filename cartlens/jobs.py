@@ -246,8 +246,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    weighted = features.with_class_weights(cart_feature_table(spark, data_dir))
-    return weighted.select("session_id", features.LABEL, "weight")
+    return training.class_weight_table(cart_feature_table(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.8, seed: int = 42) -> DataFrame:

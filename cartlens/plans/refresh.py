@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cartlens.operators.cleaning import clean_events, rejected_events, without_redeliveries
 from cartlens.operators.features import cart_features
-from cartlens.operators.reports import funnel, monthly_conversion, outcome_prices, segment_abandonment
+from cartlens.operators.reports import funnel, monthly_conversion, ordered_report, outcome_prices, segment_abandonment
 from cartlens.operators.sessions import SAME_PASS, SEPARATE_PASS, summarize_sessions
 from cartlens.schemas import LABEL
 from cartlens.sources.tables import publish, tag_table
@@ -116,7 +116,7 @@ def refresh_segment_abandonment(clean: DataFrame, root: str, name: str = SEGMENT
 def refresh_monthly_trend(sessions: DataFrame, root: str, name: str = MONTHLY) -> DataFrame:
     """Publishes the monthly trend; read back in month order."""
     stored = _publish_report(monthly_conversion(sessions), root, name, "Conversion by the month in which sessions began; recent months may still change")
-    return stored.orderBy("cohort_month")
+    return ordered_report(stored, "cohort_month")
 
 
 def refresh_outcome_prices(clean: DataFrame, root: str, name: str = OUTCOME_PRICES) -> DataFrame:
@@ -124,7 +124,7 @@ def refresh_outcome_prices(clean: DataFrame, root: str, name: str = OUTCOME_PRIC
     stored = _publish_report(
         outcome_prices(clean), root, name, "What is bought against what is taken out of carts, with mean prices"
     )
-    return stored.orderBy("event_type", stored["events"].desc())
+    return ordered_report(stored, "event_type", stored["events"].desc())
 
 
 def refresh_all(raw: DataFrame, root: str) -> dict[str, DataFrame]:

@@ -62,8 +62,8 @@ def log_runs(comparison: DataFrame, runs_path: str) -> DataFrame:
 
 
 def evaluate(trained: models.TrainedModels) -> DataFrame:
-    """Six hold-out metrics per model."""
-    scored = models.scored_rows(trained.by_name(), trained.test)
+    """Six hold-out metrics per model; the scores are stored, as ranking and class metrics both read them."""
+    scored = checkpointed(models.scored_rows(trained.by_name(), trained.test))
     return evaluation.compare_models(scored)
 
 
@@ -147,6 +147,7 @@ def class_weight_table(features: DataFrame) -> DataFrame:
 
 
 __all__: Sequence[str] = (
+    "class_weight_table",
     "evaluate",
     "high_risk_sessions",
     "log_runs",

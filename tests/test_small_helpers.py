@@ -1,7 +1,13 @@
 """Hand-worked values for helpers and for the assembled model inputs; rows are made up for the tests."""
 
+import math
+import random
+
+from cartlens.__main__ import main
 from cartlens.operators import models
 from cartlens.operators.features import fill_numeric, with_class_weights
+from cartlens.operators.reports import ordered_report, preview
+from cartlens.plans import training
 from cartlens.schemas import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from cartlens.sources.tables import publish, read_table
 
@@ -38,3 +44,45 @@ def test_vectors_hold_numbers_then_one_slot_per_label(spark):
 def test_class_weights_balance_the_labels(spark):
     weights = {r.session_id: r.weight for r in with_class_weights(model_rows(spark)).collect()}
     assert weights == {"0": 0.75, "1": 1.5, "2": 0.75}
+
+
+def test_class_weights_read_the_sessions_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = model_rows(spark).select("session_id", LABEL)
+    weights = {r.session_id: r.weight for r in training.class_weight_table(rows.mapInPandas(counted, rows.schema)).collect()}
+    assert weights == {"0": 0.75, "1": 1.5, "2": 0.75} and reads.value == 3
+
+
+def test_coefficients_recover_a_planted_model(spark):
+    """Abandonment odds are e to the power of 1.2 views - 0.8 carts + 0.3."""
+    draw, rows = random.Random(8), []
+    for i in range(6000):
+        views, carts = draw.gauss(0, 1), draw.gauss(0, 1)
+        label = int(draw.random() < 1 / (1 + math.exp(-(1.2 * views - 0.8 * carts + 0.3))))
+        inputs = {"view_count": views, "cart_count": carts}
+        rows.append((str(i), label, *(inputs.get(c, 0.0) for c in NUMERIC_INPUTS), *("same" for _ in CATEGORICAL_INPUTS)))
+    sessions = spark.createDataFrame(rows, ["session_id", LABEL, *NUMERIC_INPUTS, *CATEGORICAL_INPUTS])
+    trained = models.fit_models(sessions, sessions, (models.LOGISTIC,))
+    found = models.logistic_coefficients(spark, trained).collect()
+    assert [r.name for r in found[:2]] == ["view_count", "cart_count"]
+    assert abs(found[0].coefficient - 1.2) < 0.12 and abs(found[1].coefficient + 0.8) < 0.12
+    assert all(abs(r.coefficient) < 1e-6 for r in found[2:] if r.name in NUMERIC_INPUTS)
+    assert [r.abs_coefficient for r in found] == sorted((abs(r.coefficient) for r in found), reverse=True)
+
+
+def test_reports_are_read_in_order_and_previewed(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), ("c", 3)], "name string, n int").repartition(3)
+    assert [r.name for r in ordered_report(rows, rows["n"].desc()).collect()] == ["c", "a", "b"]
+    assert [r.name for r in preview(ordered_report(rows, "name"), 2).collect()] == ["a", "b"]
+
+
+def test_command_line_prints_as_many_rows_as_asked(spark, data_root, capsys):
+    assert main(["daily_funnel", f"{data_root}/sf0.001", "--rows", "3"]) == 0
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(printed) == 4

@@ -1,5 +1,6 @@
 """Inputs that look nearly right, and runs that stop half-way; all rows are made up for the tests."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -40,11 +41,27 @@ def test_cleaning_a_table_needs_no_shuffle(spark, data_root):
 def test_replay_completes_a_batch_with_one_folder_in_place(spark, workdir):
     rows = spark.range(40).withColumn("bucket", F.col("id") % 4)
     path = workdir + "/clean"
-    write_batch_partition(rows.filter("bucket = 1"), path, 0, extra_partitions=("bucket",))
-    write_batch_partition(rows, path, 0, extra_partitions=("bucket",))
+    assert write_batch_partition(rows, path, 0, extra_partitions=("bucket",))
+    (attempt,) = glob.glob(f"{path}/_staged/ingest_batch=0/*")
+    for bucket in (0, 2, 3):
+        # As if the run had stopped when only bucket 1 was moved.
+        for file in glob.glob(f"{path}/ingest_batch=0/bucket={bucket}/*.parquet"):
+            os.rename(file, f"{attempt}/bucket={bucket}/{os.path.basename(file)}")
+    assert spark.read.parquet(path).count() == 10
+    assert not write_batch_partition(rows, path, 0, extra_partitions=("bucket",))
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(40))
 
 
+def test_replay_ignores_an_attempt_without_a_completion_record(spark, workdir):
+    path = workdir + "/raw"
+    spark.range(25).write.parquet(f"{path}/_staged/ingest_batch=3/stopped")
+    assert write_batch_partition(spark.range(40), path, 3)
+    names = set(os.listdir(f"{path}/ingest_batch=3"))
+    assert not write_batch_partition(spark.range(40), path, 3)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(40))
+    assert set(os.listdir(f"{path}/ingest_batch=3")) == names
+
+
 def test_landing_lines_are_kept_as_they_are(spark, workdir):
     header = ",".join(RAW_FIELDS)
     bad = {"comma": header + ",", "extra": header + ",,x", "quoted": header.replace("price", '"price"'), "blank": "\n" + header}
