@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import cleaning, evaluation, features, fields, models, quality, reports, sessions, shoppers
-from cartlens.plans import late_data, refresh, training
+from cartlens.operators import baskets, cleaning, evaluation, features, fields, models, quality, reports, sessions, shoppers
+from cartlens.plans import activity, late_data, refresh, training
 from cartlens.sources import landing
 from cartlens.sources.tables import checkpointed, read_raw_events, shared_folder
 
@@ -383,6 +383,27 @@ def late_file_label_changes(spark: SparkSession, data_dir: str, cutoff: str = la
     return late_data.late_file_label_changes(raw_events(spark, data_dir), cutoff)
 
 
+# Carts and baskets ----------------------------------------------------------
+
+
+def products_carted_together(spark: SparkSession, data_dir: str, min_sessions: int = 2) -> DataFrame:
+    return baskets.products_carted_together(clean(spark, data_dir), min_sessions)
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.time_to_purchase(clean(spark, data_dir))
+
+
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.open_carts(clean(spark, data_dir))
+
+
+def active_shoppers(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publishes the daily summaries, then counts shoppers over the usual ranges from them."""
+    summaries = activity.refresh_daily_summaries(clean(spark, data_dir), out_root or default_root(spark))
+    return activity.active_shoppers(summaries, activity.ranges_ending_daily(summaries))
+
+
 # After the session ----------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ events, trained models, run ids, file paths) have none.
 
 from __future__ import annotations
 
-from cartlens.operators import cleaning_sql, evaluation_sql, features_sql, fields_sql, quality_sql, reports_sql, sessions_sql, shoppers_sql
+from cartlens.operators import baskets_sql, cleaning_sql, evaluation_sql, features_sql, fields_sql, quality_sql, reports_sql, sessions_sql, shoppers_sql
 from cartlens.plans import late_data_sql
 from cartlens.sources import landing_sql
 
@@ -37,6 +37,9 @@ def reference_sql() -> dict[str, str]:
         "user_funnel": sessions_sql.USER_FUNNEL_SQL,
         "user_retention": shoppers_sql.USER_RETENTION_SQL,
         "recovered_carts": shoppers_sql.RECOVERED_CARTS_SQL,
+        "products_carted_together": baskets_sql.PRODUCTS_CARTED_TOGETHER_SQL,
+        "open_carts": baskets_sql.OPEN_CARTS_SQL,
+        "time_to_purchase": baskets_sql.TIME_TO_PURCHASE_SQL,
         "refresh_funnel": reports_sql.FUNNEL_SQL,
         "funnel_by_start_time": reports_sql.FUNNEL_BY_START_TIME_SQL,
         "daily_funnel": reports_sql.DAILY_FUNNEL_SQL,
