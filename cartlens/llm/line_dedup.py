@@ -26,14 +26,15 @@ an id come before all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from cartlens.llm.storage import stored
 from cartlens.sources.tables import checkpointed
 
 THRESHOLD = 0.8
@@ -42,18 +43,19 @@ COUNT_BITS = 18
 WORD_BITS = 44
 FILTER_BITS = 24
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_KEEP = 1 << 19
+_KEEP = 1 << 18
 _PORTION = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _CHARACTERS = np.array([0 if bytes([c]).isspace() else xxhash.xxh64_intdigest(bytes([c]), SEED) for c in range(256)], dtype=np.uint64)
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of ``_FACTOR`` and of its inverse modulo 2**64, from 0 on."""
-    up, down = (np.full(size, f, dtype=np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def _powers(size: int, known: dict[int, tuple[np.ndarray, np.ndarray]] = {}) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``_FACTOR`` and of its inverse modulo 2**64, from 0 on; ``known`` keeps them for the next call."""
+    if size not in known:
+        up, down = (np.full(size, f, dtype=np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+        up[0] = down[0] = 1
+        known[size] = np.cumprod(up), np.cumprod(down)
+    return known[size]
 
 
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -90,16 +92,16 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    return (text.as_py() or b"" for batch in batches for text in batch.column(0))
+    return (text.as_py() or b"" for batch in batches for text in batch.column("text"))
 
 
-def _distinct_lines(batches: Iterator[pa.RecordBatch], wanted: bytes | None = None) -> Iterator[tuple[int, bytes]]:
-    """(hash, line) of the lines that this task has not met lately; with a bitmap ``wanted``, only of those in it."""
+def _distinct_lines(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[tuple[int, bytes]]:
+    """(hash, line) of the lines in the bitmap ``wanted`` that this task has not met lately."""
     seen, low = set(), (1 << FILTER_BITS) - 1
     for text in _texts(batches):
         for line in text.split(b"\n"):
             key = xxhash.xxh64_intdigest(line, SEED)
-            if key in seen or wanted and not wanted[(key & low) >> 3] >> (key & 7) & 1:
+            if key in seen or not wanted[(key & low) >> 3] >> (key & 7) & 1:
                 continue
             if len(seen) >= _KEEP:
                 seen.clear()
@@ -107,8 +109,23 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch], wanted: bytes | None = No
             yield key, line
 
 
-def _portions(lines: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The hashes and the lines of ``lines``, about a megabyte at a time."""
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, object, int], bytes]]:
+    """((hash, document, place), line) of the lines that this task has not met lately in an earlier place."""
+    seen = {}
+    for batch in batches:
+        for document, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            for place, line in enumerate((text.as_py() or b"").split(b"\n")):
+                key, at = xxhash.xxh64_intdigest(line, SEED), (document is not None, document, place)
+                if key in seen and seen[key] <= at:
+                    continue
+                if len(seen) >= _KEEP:
+                    seen.clear()
+                seen[key] = at
+                yield (key, document, place), line
+
+
+def _portions(lines: Iterator[tuple[object, bytes]]) -> Iterator[tuple[list, list[bytes]]]:
+    """The keys and the lines of ``lines``, about a megabyte at a time."""
     keys, found, size = [], [], 0
     for key, line in lines:
         keys.append(key)
@@ -139,28 +156,40 @@ def _needed(size: Column, share: float) -> Column:
     return F.ceil(size * share - 1e-9)
 
 
-def _prefixes(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
-    """(word, line, size, place, parity): the rarest words of each line, as many as the threshold asks for.
+def _prefixes(texts: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
+    """(word, line, size, place, parity, id, at): the rarest words of each line, all but ``share`` of them and one more.
 
-    Bit k of ``parity`` tells whether an odd number of the line's words hash to k.
+    ``place`` is the word's among the line's, ``id`` and ``at`` are the line's
+    document and its place there.  Bit k of ``parity`` tells whether an odd number of the
+    line's words hash to k.
     """
+    kind = texts.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lines in _portions(_distinct_lines(batches)):
+        for firsts, lines in _portions(_first_lines(batches)):
             words, sizes = _sorted_sets(lines, ranks)
             worded = np.flatnonzero(sizes)
             if not len(worded):
                 continue
-            keys, sizes = np.array(keys, dtype=np.uint64).view(np.int64)[worded], sizes[worded]
+            keys, documents, places = zip(*(firsts[i] for i in worded.tolist()))
+            keys, sizes = np.array(keys, dtype=np.uint64).view(np.int64), sizes[worded]
             starts = np.cumsum(sizes) - sizes
             parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
             place = np.arange(len(words)) - np.repeat(starts, sizes)
-            kept = np.flatnonzero(place <= np.repeat(sizes - np.ceil(threshold * sizes - 1e-9), sizes))
+            kept = np.flatnonzero(place <= np.repeat(sizes - np.ceil(share * sizes - 1e-9), sizes))
             of = np.repeat(np.arange(len(keys)), sizes)[kept]
             columns = [words[kept], keys[of], sizes[of].astype(np.int32), place[kept].astype(np.int32), parity[of]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "line", "size", "place", "parity"])
+            ids = pa.array(documents, id_type).take(pa.array(of))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids, pa.array(np.array(places, dtype=np.int32)[of])], names)
+
+    id_type, names = to_arrow_type(kind), ["word", "line", "size", "place", "parity", "id", "at"]
+    return texts.mapInArrow(run, f"word long, line long, size int, place int, parity long, id {kind.simpleString()}, at int")
 
-    return texts.mapInArrow(run, "word long, line long, size int, place int, parity long")
+
+def _by_word(prefixes: DataFrame) -> DataFrame:
+    """``prefixes`` gathered by word, each line once, with its ``first`` place in the corpus."""
+    first = F.min(F.struct("id", "at")).alias("first")
+    return prefixes.repartition("word").groupBy("word", "line", "size", "place", "parity", *prefixes.columns[7:]).agg(first)
 
 
 def _word_sets(texts: DataFrame, ranks: np.ndarray, wanted: bytes) -> DataFrame:
@@ -198,19 +227,38 @@ def _stored(df: DataFrame) -> DataFrame:
         conf.set(FREE_SHUFFLES, before)
 
 
-def candidate_pairs(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs (a, b, gap) of hashes of different lines that pass all filters; ``gap`` is the number of differing parity bits."""
-    prefixes = _prefixes(texts, ranks, threshold).repartition("word").distinct()
-    small, large = (prefixes.select("word", *(F.col(c).alias(f"{c}_{n}") for c in ("line", "size", "place", "parity"))) for n in "ab")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed = _needed(size_a + size_b, threshold / (1 + threshold))
-    ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("line_a") < F.col("line_b")))
-    length = size_a >= _needed(size_b, threshold)
-    position = F.least(size_a - F.col("place_a"), size_b - F.col("place_b")) >= needed
+def _may_match(threshold: float) -> tuple[Column, Column]:
+    """(condition, gap) for a line and an ``other`` that share a word: whether they pass all filters, and the number of differing parity bits."""
+    size, other = F.col("size"), F.col("other.size")
+    needed = _needed(size + other, threshold / (1 + threshold))
+    length = F.least(size, other) >= _needed(F.greatest(size, other), threshold)
+    position = F.least(size - F.col("place"), other - F.col("other.place")) >= needed
     # Each differing parity bit stands for a word that only one of the lines has.
-    gap = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
-    found = small.join(large, "word").filter(ordered & length & position & (gap <= size_a + size_b - 2 * needed))
-    return found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b"), gap.alias("gap")).distinct()
+    gap = F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity")))
+    return length & position & (gap <= size + other - 2 * needed), gap
+
+
+def earliest_candidates(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
+    """(line, other): for each line the closest among the earliest lines of its rarest words, if any may match.
+
+    Near copies of one line mostly match the earliest of them, so this settles a
+    large group with one pair for each of its lines.
+    """
+    words = _by_word(_prefixes(texts, ranks, 2 * threshold / (1 + threshold)))
+    earliest = F.min(F.struct("first", "line", "size", "place", "parity")).over(Window.partitionBy("word"))
+    fits, gap = _may_match(threshold)
+    found = words.withColumn("other", earliest).filter((F.col("line") != F.col("other.line")) & fits)
+    return found.groupBy("line").agg(F.min(F.struct(gap.alias("gap"), F.col("other.line").alias("other"))).alias("best")).select("line", "best.other")
+
+
+def open_candidates(texts: DataFrame, ranks: np.ndarray, settled: DataFrame, threshold: float) -> DataFrame:
+    """(line, other, gap): every earlier line that may match a line that is not ``settled`` yet."""
+    known = settled.select("line", F.lit(True).alias("settled"))
+    words = _by_word(_prefixes(texts, ranks, threshold).join(known, "line", "left").select("word", "line", "size", "place", "parity", "id", "at", "settled"))
+    others = words.select("word", F.struct("first", "line", "size", "place", "parity").alias("other"))
+    fits, gap = _may_match(threshold)
+    earlier = F.struct("other.first", "other.line") < F.struct("first", "line")
+    return words.filter("settled IS NULL").join(others, "word").filter(earlier & fits).select("line", F.col("other.line").alias("other"), gap.alias("gap")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
@@ -222,42 +270,41 @@ def verified(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, threshold: f
     return both.filter(shared >= _needed(F.size("words") + F.size("other_words"), threshold / (1 + threshold))).select("line", "other")
 
 
-def lines_with_earlier_match(texts: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each ``line`` of ``first`` (line, first) that matches another line whose ``first`` is smaller.
+def lines_with_earlier_match(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Each ``line`` of ``texts`` (id, text) that matches another line whose first place is earlier.
 
-    One match settles a line, so its closest candidate is verified first, and
-    the others only where that one fails.
+    One match settles a line.  The earliest lines of its words are tried first, and
+    only lines left open meet all earlier ones; of these the closest comes first.
     """
     ranks = word_ranks(texts)
-    placed = candidate_pairs(texts, ranks, threshold).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-    later = F.col("first_a") > F.col("first_b")
-    line, other = F.when(later, F.col("a")).otherwise(F.col("b")), F.when(later, F.col("b")).otherwise(F.col("a"))
-    pairs = _stored(placed.filter("first_a <> first_b").select(line.alias("line"), other.alias("other"), "gap"))
+    settled = stored(verified(_stored(earliest_candidates(texts, ranks, threshold)), texts, ranks, threshold).select("line"))
+    pairs = _stored(open_candidates(texts, ranks, settled, threshold))
     closest = pairs.groupBy("line").agg(F.min(F.struct("gap", "other")).alias("best")).select("line", "best.other")
-    settled = _stored(verified(closest, texts, ranks, threshold).select("line"))
-    open_pairs = _stored(pairs.select("line", "other").join(settled, "line", "left_anti"))
-    return settled.union(verified(open_pairs, texts, ranks, threshold).select("line").distinct())
+    more = stored(verified(closest, texts, ranks, threshold).select("line"))
+    rest = _stored(pairs.select("line", "other").join(more, "line", "left_anti"))
+    return settled.union(more).union(verified(rest, texts, ranks, threshold).select("line").distinct())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """(id, lines, removed) of every document: its number of lines, and the places from 0 of those that match an earlier one."""
-    split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
+    """(id, text_hash, lines, removed) of every document: its number of lines, and the places from 0 of those that match an earlier one."""
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")).alias("document"), F.split(F.col(text), "\n").alias("lines"))
+    split = keyed.select("document", F.posexplode("lines").alias("place", "line"))
     worded = split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    lines = _stored(worded.select(F.xxhash64("line").alias("line"), F.struct("id", "place").alias("at")))
-    first = _stored(lines.groupBy("line").agg(F.min("at").alias("first")))
-    matched = lines_with_earlier_match(docs.select(F.col(text).cast("binary").alias("text")), first, threshold)
-    known = first.join(matched.withColumn("matched", F.lit(True)), "line", "left")
+    lines = _stored(worded.select(F.xxhash64("line").alias("line"), F.struct("document.id", "place", "document.text_hash").alias("at")))
+    matched = lines_with_earlier_match(docs.select(F.col(id_col).alias("id"), F.col(text).cast("binary").alias("text")), threshold)
+    counts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    # A line in one place without a match has nothing to remove.
+    known = stored(counts.join(matched.withColumn("matched", F.lit(True)), "line", "left").filter("matched OR n > 1").drop("n"))
     later = lines.join(known, "line").filter(F.col("matched") | (F.col("at") > F.col("first")))
-    removed = later.groupBy("at.id").agg(F.sort_array(F.collect_set("at.place")).alias("removed"))
-    sizes = docs.select(F.col(id_col).alias("id"), F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0)).alias("lines"))
-    found = sizes.join(removed.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left").drop("of")
-    return found.withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+    removed = later.groupBy(F.struct("at.id", "at.text_hash").alias("of")).agg(F.sort_array(F.collect_set("at.place")).alias("removed"))
+    found = keyed.select("document", F.coalesce(F.size("lines"), F.lit(0)).alias("lines")).join(removed, F.col("document").eqNullSafe(F.col("of")), "left")
+    return found.select("document.*", "lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the lines that match an earlier one."""
     found = repeated_lines(docs, id_col, text, threshold).filter(F.size("removed") > 0)
-    removed = found.select(F.col("id").alias("__id"), F.col("removed").alias("__removed")).distinct()
+    removed = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("removed").alias("__removed")).distinct()
     kept = F.filter(F.split(F.col(text), "\n"), lambda line, place: ~F.coalesce(F.array_contains("__removed", place), F.lit(False)))
-    joined = docs.join(removed, F.col(id_col).eqNullSafe(F.col("__id")), "left")
+    joined = docs.join(removed, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left")
     return joined.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(kept, "\n"))).select(*docs.columns)
