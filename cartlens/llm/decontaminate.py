@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.storage import stored
 from cartlens.llm.text import document_key
 
 EDIT_SHARE = 0.2
@@ -171,7 +172,8 @@ def find_leaks(
     from pyspark.sql.pandas.types import to_arrow_type
 
     item_type = to_arrow_type(benchmark.schema[item_col].dataType)
-    return reduce(DataFrame.union, map(search_block, range(blocks)))
+    # Each block's finds are stored before the next block is read, so the driver holds one at a time.
+    return reduce(DataFrame.union, [stored(search_block(number)) for number in range(blocks)])
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

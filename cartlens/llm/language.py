@@ -31,13 +31,15 @@ CENTROIDS = 4
 SAMPLE = 500
 UNKNOWN = "und"
 _PART = 1 << 20
+# No script has letters from here on.
+_LETTERS_END = 0x34000
 
 
 class GramCounter:
     """Counts hashed letter n-grams of whole texts, a bounded part at a time."""
 
     def __init__(self) -> None:
-        self.letter = np.fromiter((chr(c).isalpha() for c in range(0x20000)), bool, 0x20000)
+        self.letter = np.fromiter((chr(c).isalpha() for c in range(_LETTERS_END)), bool, _LETTERS_END)
 
     def count(self, text: str) -> np.ndarray:
         total = np.zeros(BUCKETS, dtype=np.int64)

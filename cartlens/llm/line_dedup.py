@@ -42,6 +42,8 @@ SEED = 42
 COUNT_BITS = 18
 WORD_BITS = 44
 FILTER_BITS = 24
+# How many of a line's rarest words are tried first; any number gives the same result.
+FIRST_WORDS = 8
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEEP = 1 << 18
 _PORTION = 1 << 20
@@ -156,8 +158,8 @@ def _needed(size: Column, share: float) -> Column:
     return F.ceil(size * share - 1e-9)
 
 
-def _prefixes(texts: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
-    """(word, line, size, place, parity, id, at): the rarest words of each line, all but ``share`` of them and one more.
+def _prefixes(texts: DataFrame, ranks: np.ndarray, threshold: float, most: int | None = None) -> DataFrame:
+    """(word, line, size, place, parity, id, at): the rarest words of each line, as many as the threshold asks for or ``most``.
 
     ``place`` is the word's among the line's, ``id`` and ``at`` are the line's
     document and its place there.  Bit k of ``parity`` tells whether an odd number of the
@@ -176,7 +178,7 @@ def _prefixes(texts: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
             starts = np.cumsum(sizes) - sizes
             parity = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), words & 63), starts)
             place = np.arange(len(words)) - np.repeat(starts, sizes)
-            kept = np.flatnonzero(place <= np.repeat(sizes - np.ceil(share * sizes - 1e-9), sizes))
+            kept = np.flatnonzero(place <= np.repeat(np.minimum(sizes - np.ceil(threshold * sizes - 1e-9), (most or len(words)) - 1), sizes))
             of = np.repeat(np.arange(len(keys)), sizes)[kept]
             columns = [words[kept], keys[of], sizes[of].astype(np.int32), place[kept].astype(np.int32), parity[of]]
             ids = pa.array(documents, id_type).take(pa.array(of))
@@ -244,7 +246,7 @@ def earliest_candidates(texts: DataFrame, ranks: np.ndarray, threshold: float) -
     Near copies of one line mostly match the earliest of them, so this settles a
     large group with one pair for each of its lines.
     """
-    words = _by_word(_prefixes(texts, ranks, 2 * threshold / (1 + threshold)))
+    words = _by_word(_prefixes(texts, ranks, threshold, FIRST_WORDS))
     earliest = F.min(F.struct("first", "line", "size", "place", "parity")).over(Window.partitionBy("word"))
     fits, gap = _may_match(threshold)
     found = words.withColumn("other", earliest).filter((F.col("line") != F.col("other.line")) & fits)
@@ -255,10 +257,14 @@ def open_candidates(texts: DataFrame, ranks: np.ndarray, settled: DataFrame, thr
     """(line, other, gap): every earlier line that may match a line that is not ``settled`` yet."""
     known = settled.select("line", F.lit(True).alias("settled"))
     words = _by_word(_prefixes(texts, ranks, threshold).join(known, "line", "left").select("word", "line", "size", "place", "parity", "id", "at", "settled"))
-    others = words.select("word", F.struct("first", "line", "size", "place", "parity").alias("other"))
+    both = words.join(words.select("word", F.struct("first", "line", "size", "place", "parity", "settled").alias("other")), "word")
     fits, gap = _may_match(threshold)
-    earlier = F.struct("other.first", "other.line") < F.struct("first", "line")
-    return words.filter("settled IS NULL").join(others, "word").filter(earlier & fits).select("line", F.col("other.line").alias("other"), gap.alias("gap")).distinct()
+    # Each pair comes once, the longer line first.  Conditions on one side alone would make Spark gather the words twice.
+    longer = F.struct("size", "line") > F.struct("other.size", "other.line")
+    later = F.struct("first", "line") > F.struct("other.first", "other.line")
+    is_open = F.when(later, F.col("settled").isNull()).otherwise(F.col("other.settled").isNull())
+    line, other = F.when(later, F.col("line")).otherwise(F.col("other.line")), F.when(later, F.col("other.line")).otherwise(F.col("line"))
+    return both.filter(longer & is_open & fits).select(line.alias("line"), other.alias("other"), gap.alias("gap")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:

@@ -11,9 +11,10 @@ Pairing runs as a reduction tree: documents are dealt to blocks of about
 ``BLOCK`` within their source, every block leaves at most one document open, and
 the open ones of all blocks are dealt again until a source has one block.  The
 random numbers are hashes of the documents' ids, so reruns agree however the
-rows are partitioned.  The last block of a source is rounded with ``TRIES`` sets of
-draws, of which the one nearest to its expected words stays; this matters where
-a few long documents make up a small source.
+rows are partitioned.  Only the last document of a source can take it off its
+target.  Where that is by more than ``TOLERANCE``, as a few long documents in a small
+source may do, the source is drawn again, and the nearest of ``TRIES`` draws stays:
+there the target comes first, and documents' chances are kept only roughly.
 
 Rows that share id and source count as one document.  NULL texts have no words
 and NULL is a source of its own.  A document without words is rounded by itself.
@@ -32,6 +33,7 @@ from cartlens.sources.tables import checkpointed
 
 MAX_COPIES = 3
 BLOCK = 1024
+TOLERANCE = 0.02
 TRIES = 32
 WEIGHTS = (5, 2, 1)
 
@@ -134,9 +136,14 @@ def _round_blocks(state: DataFrame, level: int, last: bool) -> DataFrame:
         block = block.sort_values(["size", "key"], ascending=[False, True], kind="stable")
         alone = last or block["blocks"].iloc[0] <= 1
         chances, sizes, keys = block["chance"].tolist(), block["size"].tolist(), block["key"].to_numpy()
-        tries = [pivot(chances, sizes, _uniform(keys, level + 64 * k).tolist(), alone) for k in range(TRIES if alone else 1)]
-        expected = np.dot(chances, sizes)
-        block["chance"] = min(tries, key=lambda rounded: abs(np.dot(rounded, sizes) - expected))
+        expected, allowed, nearest = np.dot(chances, sizes), TOLERANCE * block["target"].iloc[0], np.inf
+        for turn in range(TRIES):
+            rounded = pivot(chances, sizes, _uniform(keys, level + 64 * turn).tolist(), alone)
+            miss = abs(np.dot(rounded, sizes) - expected)
+            if miss < nearest:
+                nearest, block["chance"] = miss, rounded
+            if miss <= allowed:
+                break
         return block.drop(columns="block")
 
     block = F.pmod(F.xxhash64("key", F.lit(level)), F.greatest(F.col("blocks"), F.lit(1.0)).cast("long"))

@@ -140,8 +140,8 @@ def judge_documents(docs: DataFrame, text: str = "text", max_lost_share: float =
 
 
 def quality_filter(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that pass, with the columns of ``docs`` and their failed lines taken out."""
-    judged = judge_documents(docs.select("*", F.col(text).alias("__text")), "__text")
+    """The documents that pass, with the columns of ``docs`` as they are but for the failed lines taken out of the text."""
+    judged = judge_documents(docs.select(F.struct("*").alias("__row"), F.col(text).alias("__text")), "__text")
     # Exploding leaves rejected rows out; a filter would be pushed below the counts and repeat their expressions.
     kept = judged.withColumn("__kept", F.explode(F.when(F.col("kept"), F.array(F.lit(True)))))
-    return kept.select(*(F.col("clean_text").alias(c) if c == text else F.col(c) for c in docs.columns))
+    return kept.select(*(F.col("clean_text").alias(c) if c == text else F.col("__row")[c].alias(c) for c in docs.columns))

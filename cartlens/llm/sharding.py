@@ -68,8 +68,16 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text: str = "text", l
     return done.select("id", "hash", "bytes", name.alias("shard"), "depth", "shard_bytes")
 
 
-def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text: str = "text", limit: int = LIMIT_BYTES) -> None:
-    """Writes ``docs`` as Parquet under ``path``, one folder and one file per shard."""
-    shards = assign_shards(docs, id_col, text, limit).select(F.col("hash").alias("__hash"), "shard").distinct()
-    placed = docs.drop("shard").withColumn("__hash", F.xxhash64(id_col, text)).join(shards, "__hash").drop("__hash")
-    placed.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text: str = "text", limit: int = LIMIT_BYTES) -> str:
+    """Writes ``docs`` as Parquet under ``path``, one folder and one file per shard.
+
+    Returns the name of the column that the folders stand for: ``shard``, with
+    underscores added where ``docs`` has such a column of its own.
+    """
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    shards = assign_shards(docs, id_col, text, limit).select(F.col("hash").alias("__hash"), F.concat(F.lit("b"), "shard").alias(name)).distinct()
+    placed = docs.withColumn("__hash", F.xxhash64(id_col, text)).join(shards, "__hash").drop("__hash")
+    placed.repartition(name).write.partitionBy(name).parquet(path)
+    return name

@@ -258,3 +258,32 @@ def test_similar_lines_equal_brute_force(spark):
     assert {r.id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == wanted
     kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert kept[0] == "\n".join(line for k, line in enumerate(lines[:8]) if k not in wanted[0])
+
+
+def test_rounding_keeps_each_documents_chance():
+    chances, sizes, draw = [0.3, 0.3, 0.55, 0.9], [100, 10, 40, 0], random.Random(6)
+    rounded = [mixing.pivot(chances, sizes, [draw.random() for _ in sizes], True) for _ in range(20000)]
+    assert set(sum(rounded, [])) == {0.0, 1.0}
+    assert np.allclose(np.mean(rounded, axis=0), chances, atol=0.015)
+
+
+def test_filters_and_shards_keep_columns_named_like_their_own(spark, workdir):
+    docs = frame(spark, [(i, prose(i, 60, 100000)) for i in range(20)]).withColumnRenamed("size", "shard")
+    kept = quality.quality_filter(docs)
+    assert kept.exceptAll(docs).count() == docs.exceptAll(kept).count() == 0
+    name = sharding.write_shards(docs, workdir + "/shards", limit=2000)
+    found = spark.read.parquet(workdir + "/shards")
+    assert name == "shard_" and found.select(name).distinct().count() > 1
+    assert found.select(docs.columns).exceptAll(docs).count() == docs.exceptAll(found.select(docs.columns)).count() == 0
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    first, second, third = (prose(i, 12, 100000) for i in (51, 52, 53))
+    rows = [(1, first), (7, f"{second}\n{first}"), (7, f"{first}\n{third}"), (None, third), (None, None)]
+    left = sorted((r.doc_id or 0, r.text) for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect() if r.text is not None)
+    assert left == [(0, third), (1, first), (7, ""), (7, second)]
+
+
+def test_letters_of_rare_scripts_count(spark):
+    docs = spark.createDataFrame([(1, "\U00020000\U00020001" * 9, "zh"), (2, "plain words here", "en")], "doc_id long, text string, lang string")
+    assert {r.id: r.nearest for r in language.identify(docs, language.fit(docs)).collect()} == {1: "zh", 2: "en"}
