@@ -20,6 +20,8 @@ from cartlens.sources.tables import shared_folder
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes failed lines out and drops documents that are too short, repetitive or mostly failed lines."""
     kept = quality.quality_filter(docs)
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
