@@ -185,7 +185,9 @@ def _prefixes(texts: DataFrame, ranks: np.ndarray, threshold: float, most: int |
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids, pa.array(np.array(places, dtype=np.int32)[of])], names)
 
     id_type, names = to_arrow_type(kind), ["word", "line", "size", "place", "parity", "id", "at"]
-    return texts.mapInArrow(run, f"word long, line long, size int, place int, parity long, id {kind.simpleString()}, at int")
+    # Without NOT NULL Spark would add filters to one side of a join on these rows, and gather them twice.
+    numbers = ", ".join(f"{name} {t} NOT NULL" for name, t in zip(names, ["long", "long", "int", "int", "long"]))
+    return texts.mapInArrow(run, f"{numbers}, id {kind.simpleString()}, at int NOT NULL")
 
 
 def _by_word(prefixes: DataFrame) -> DataFrame:
