@@ -232,14 +232,19 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _may_match(threshold: float) -> tuple[Column, Column]:
-    """(condition, gap) for a line and an ``other`` that share a word: whether they pass all filters, and the number of differing parity bits."""
-    size, other = F.col("size"), F.col("other.size")
-    needed = _needed(size + other, threshold / (1 + threshold))
-    length = F.least(size, other) >= _needed(F.greatest(size, other), threshold)
-    position = F.least(size - F.col("place"), other - F.col("other.place")) >= needed
+    """(condition, gap) for two lines a and b that share a word: whether they pass all filters, and the number of differing parity bits."""
+    a, b = F.col("size_a"), F.col("size_b")
+    needed = _needed(a + b, threshold / (1 + threshold))
     # Each differing parity bit stands for a word that only one of the lines has.
-    gap = F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity")))
-    return length & position & (gap <= size + other - 2 * needed), gap
+    gap = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    length = F.least(a, b) >= _needed(F.greatest(a, b), threshold)
+    position = F.least(a - F.col("place_a"), b - F.col("place_b")) >= needed
+    return (gap <= a + b - 2 * needed) & length & position, gap
+
+
+def _side(words: DataFrame, side: str) -> DataFrame:
+    """``words`` with all columns but the word named for one side of a pair."""
+    return words.select("word", *(F.col(c).alias(f"{c}_{side}") for c in words.columns if c != "word"))
 
 
 def earliest_candidates(texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
@@ -250,23 +255,24 @@ def earliest_candidates(texts: DataFrame, ranks: np.ndarray, threshold: float) -
     """
     words = _by_word(_prefixes(texts, ranks, threshold, FIRST_WORDS))
     earliest = F.min(F.struct("first", "line", "size", "place", "parity")).over(Window.partitionBy("word"))
+    both = _side(words.withColumn("earliest", earliest), "a").select("*", *(F.col(f"earliest_a.{c}").alias(f"{c}_b") for c in ("line", "size", "place", "parity")))
     fits, gap = _may_match(threshold)
-    found = words.withColumn("other", earliest).filter((F.col("line") != F.col("other.line")) & fits)
-    return found.groupBy("line").agg(F.min(F.struct(gap.alias("gap"), F.col("other.line").alias("other"))).alias("best")).select("line", "best.other")
+    found = both.filter((F.col("line_a") != F.col("line_b")) & fits)
+    return found.groupBy(F.col("line_a").alias("line")).agg(F.min(F.struct(gap.alias("gap"), F.col("line_b").alias("other"))).alias("best")).select("line", "best.other")
 
 
 def open_candidates(texts: DataFrame, ranks: np.ndarray, settled: DataFrame, threshold: float) -> DataFrame:
     """(line, other, gap): every earlier line that may match a line that is not ``settled`` yet."""
     known = settled.select("line", F.lit(True).alias("settled"))
     words = _by_word(_prefixes(texts, ranks, threshold).join(known, "line", "left").select("word", "line", "size", "place", "parity", "id", "at", "settled"))
-    both = words.join(words.select("word", F.struct("first", "line", "size", "place", "parity", "settled").alias("other")), "word")
     fits, gap = _may_match(threshold)
+    line_a, line_b, size_a, size_b = (F.col(c) for c in ("line_a", "line_b", "size_a", "size_b"))
     # Each pair comes once, the longer line first.  Conditions on one side alone would make Spark gather the words twice.
-    longer = F.struct("size", "line") > F.struct("other.size", "other.line")
-    later = F.struct("first", "line") > F.struct("other.first", "other.line")
-    is_open = F.when(later, F.col("settled").isNull()).otherwise(F.col("other.settled").isNull())
-    line, other = F.when(later, F.col("line")).otherwise(F.col("other.line")), F.when(later, F.col("other.line")).otherwise(F.col("line"))
-    return both.filter(longer & is_open & fits).select(line.alias("line"), other.alias("other"), gap.alias("gap")).distinct()
+    once = (size_a > size_b) | ((size_a == size_b) & (line_a > line_b))
+    later = F.struct("first_a", "line_a") > F.struct("first_b", "line_b")
+    is_open = F.when(later, F.col("settled_a").isNull()).otherwise(F.col("settled_b").isNull())
+    both = _side(words, "a").join(_side(words, "b"), "word").filter(once & fits & is_open)
+    return both.select(F.when(later, line_a).otherwise(line_b).alias("line"), F.when(later, line_b).otherwise(line_a).alias("other"), gap.alias("gap")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
