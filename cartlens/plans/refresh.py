@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cartlens.operators.cleaning import clean_events, rejected_events, without_redeliveries
 from cartlens.operators.features import cart_features
 from cartlens.operators.reports import funnel, monthly_conversion, ordered_report, outcome_prices, segment_abandonment
-from cartlens.operators.sessions import SAME_PASS, SEPARATE_PASS, summarize_sessions
+from cartlens.operators.sessions import SAME_PASS, summarize_sessions
 from cartlens.schemas import LABEL
 from cartlens.sources.tables import publish, tag_table
 
@@ -68,10 +68,7 @@ def remove_redelivered_events(raw: DataFrame, root: str, name: str = UNIQUE_EVEN
 
 
 def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS, first_touch: str = SAME_PASS) -> DataFrame:
-    """Recomputes and publishes the sessions table; returns the stored table.
-
-    Pass ``first_touch=SEPARATE_PASS`` when ``clean`` is a stored table.
-    """
+    """Recomputes and publishes the sessions table; returns the stored table."""
     spark = clean.sparkSession
     publish(summarize_sessions(clean, first_touch), name, root)
     tag_table(
@@ -134,7 +131,7 @@ def refresh_all(raw: DataFrame, root: str) -> dict[str, DataFrame]:
     the stored copy.
     """
     clean = refresh_clean_events(raw, root)
-    sessions = refresh_sessions(clean, root, first_touch=SEPARATE_PASS)
+    sessions = refresh_sessions(clean, root)
     return {
         QUARANTINE: refresh_quarantine(raw, root),
         CLEAN_EVENTS: clean,

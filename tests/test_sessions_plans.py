@@ -69,3 +69,12 @@ def test_session_timeline_against_brute_force(spark, data_root):
         assert list(g_got.event_ts) == list(g_want.event_ts)
         assert g_got.gap_seconds.isna().iloc[0]
         assert list(g_got.gap_seconds.iloc[1:].astype(int)) == list(g_want.gap.iloc[1:].astype(int))
+
+
+def test_rollup_gathers_nothing_before_its_first_shuffle(spark, data_root):
+    # What a task collects before a shuffle grows with the part of the files that it scans.
+    plan = _plan(jobs.session_table(spark, f"{data_root}/sf0.001")).split("\n")
+    first = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    below = "\n".join(plan[first:])
+    assert "Scan parquet" in below
+    assert not any(step in below for step in ("Aggregate", "Expand", "Sort", "Window"))
