@@ -86,3 +86,13 @@ def test_early_warning_models_report_split_and_best(spark, data_root, workdir):
         assert row.sessions == row.train_rows + row.test_rows > row.test_rows > 0
         assert all(0 <= row[m] <= 1 for m in ("auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1"))
     assert spark.read.parquet(f"{workdir}/runs").count() == 2
+
+
+def test_only_repeated_rows_are_compared(spark, data_root):
+    raw = jobs.raw_events(spark, f"{data_root}/sf0.001")
+    repeated, single = cleaning.split_repeated(raw)
+    assert raw.exceptAll(repeated.unionAll(single)).count() == 0 and repeated.count() + single.count() == raw.count()
+    copies = raw.groupBy(*RAW_FIELDS).count().filter("count > 1").agg({"count": "sum"}).first()[0]
+    assert single.select(RAW_FIELDS[0]).count() == single.select(*RAW_FIELDS).distinct().count()
+    assert copies <= repeated.count() < 1.1 * copies
+    assert single.select(*RAW_FIELDS).intersect(repeated.select(*RAW_FIELDS)).count() == 0
