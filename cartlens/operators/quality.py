@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import utc_date
-from cartlens.operators.cleaning import RAW_PREFIX, passes_all, typed_events
+from cartlens.operators.cleaning import RAW_PREFIX, passes_all, split_repeated, typed_events
 from cartlens.schemas import RAW_FIELDS
 from cartlens.sources.tables import checkpointed
 
@@ -49,7 +49,8 @@ def repeated_event_counts(raw: DataFrame) -> DataFrame:
     NULL equals NULL in the grouping.  The cleaning job keeps every copy; this
     only describes them.
     """
-    passing = typed_events(raw).filter(passes_all())
+    repeated, _ = split_repeated(raw)
+    passing = typed_events(repeated).filter(passes_all())
     keys = [F.col(RAW_PREFIX + name).alias(name) for name in RAW_FIELDS]
     # Collapse to one row per (row text, file) first, then count files per row text.
     per_file = passing.groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("n"))
