@@ -2,12 +2,13 @@ import csv
 import io
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from cartlens.schemas import RAW_FIELDS
 from cartlens.sources import landing
-from cartlens.streaming.ingest import ingest_landing_files, read_raw_table
+from cartlens.streaming.ingest import _move_data_files, ingest_landing_files, read_raw_table
 
 HEADER = ",".join(RAW_FIELDS)
 
@@ -150,3 +151,11 @@ def test_unloaded_files_lists_empty_landings(spark, workdir):
     run(ingest_landing_files(*args))
     missing = unloaded_landing_files(spark, landing_dir, f"{workdir}/raw", f"{workdir}/rejected").collect()
     assert [(r.file_name, r.bytes) for r in missing] == [("empty.csv", 0)]
+
+
+def test_two_writers_can_finish_the_same_batch(spark, workdir):
+    # A stopped stream may still be moving files when its batch is replayed.
+    spark.range(60).repartition(60).write.parquet(f"{workdir}/staged")
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda _: _move_data_files(spark, f"{workdir}/staged", f"{workdir}/table"), range(2)))
+    assert sorted(r.id for r in spark.read.parquet(f"{workdir}/table").collect()) == list(range(60))
