@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +32,41 @@ def basket_pairs(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
     return met.select(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
 
 
-def products_carted_together(events: DataFrame, min_sessions: int = 2, block: int = BLOCK) -> DataFrame:
+def _shared_by_large(products: DataFrame) -> DataFrame:
+    """One basket for every two large baskets: the products that both hold, by ``large``, the large baskets of each product."""
+    first = products.select("product_id", "large", F.posexplode("large").alias("at", "one"))
+    others = F.slice("large", F.col("at") + 2, F.size("large"))
+    return first.select("product_id", "one", F.explode(others).alias("other")).select(F.struct("one", "other").alias("session_id"), "product_id")
+
+
+def products_carted_together(events: DataFrame, min_sessions: int = 2, block: int = BLOCK, large: int | None = None) -> DataFrame:
     """Pairs of products that at least ``min_sessions`` sessions put in the cart or bought, with their lift.
 
     A product in fewer sessions than that can't be in such a pair, so it is left out
     before pairs are made.  Lift is the number of shared baskets over the number
     expected if shoppers chose the two independently.
+
+    The pairs of a basket grow with its square, and most pairs of a very large one
+    are in no other.  So a basket with more than ``large`` products (by default the
+    square root of the number of all products in baskets) makes no pairs of its own.  It
+    counts for the pairs of smaller baskets and for those it shares with another large one.
     """
     baskets = checkpointed(events.filter(_is("cart", "purchase")).select("session_id", "product_id").distinct())
-    total = baskets.agg(F.count_distinct("session_id")).first()[0]
-    support = checkpointed(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions")))
+    total, rows = baskets.agg(F.count_distinct("session_id"), F.count(F.lit(1))).first()
+    # A pair that needs one basket only may be in a large one alone.
+    limit = rows if min_sessions < 2 else max(block, math.isqrt(rows)) if large is None else large
+    big = checkpointed(baskets.groupBy("session_id").agg(F.count(F.lit(1)).alias("products")).filter(F.col("products") > limit).select("session_id"))
+    marked = baskets.join(big.withColumn("big", F.lit(True)), "session_id", "left")
+    in_large = F.sort_array(F.collect_list(F.when(F.col("big"), F.col("session_id"))))
+    support = checkpointed(marked.groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"), in_large.alias("large")))
     frequent = support.filter(F.col("sessions") >= min_sessions)
-    pairs = basket_pairs(baskets.join(frequent.select("product_id"), "product_id", "left_semi"), block)
-    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions_both")).filter(F.col("sessions_both") >= min_sessions)
+    small = marked.filter(F.col("big").isNull()).join(frequent.select("product_id"), "product_id", "left_semi")
+    shared = basket_pairs(_shared_by_large(frequent.filter(F.size("large") > 1)), block)
+    pairs = basket_pairs(small, block).withColumn("small", F.lit(1)).union(shared.withColumn("small", F.lit(0)))
+    both = pairs.groupBy("product_a", "product_b").agg(F.sum("small").alias("small")).filter(F.col("small") >= min_sessions - big.count())
     for side in "ab":
-        both = both.join(frequent.toDF(f"product_{side}", f"sessions_{side}"), f"product_{side}")
+        both = both.join(frequent.toDF(f"product_{side}", f"sessions_{side}", f"large_{side}"), f"product_{side}")
+    both = both.withColumn("sessions_both", F.col("small") + F.size(F.array_intersect("large_a", "large_b"))).filter(F.col("sessions_both") >= min_sessions)
     lift = F.col("sessions_both").cast("double") * total / (F.col("sessions_a").cast("double") * F.col("sessions_b"))
     return both.select("product_a", "product_b", "sessions_both", "sessions_a", "sessions_b", lift.alias("lift"))
 

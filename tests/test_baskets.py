@@ -41,6 +41,27 @@ def test_pairs_of_large_and_small_baskets_equal_brute_force(spark, block):
             assert r.lift == pytest.approx(r.sessions_both * len(held) / (r.sessions_a * r.sessions_b))
 
 
+@pytest.mark.parametrize("large", [0, 4, 8])
+def test_large_baskets_count_like_any_other(spark, large):
+    # Baskets of 1 to 12 products drawn from 15, made up for the test.
+    held = {f"s{n}": {(n * k * k + k) % 15 for k in range(1 + n % 12)} for n in range(24)}
+    rows = [(s, 1, p, "cart", 0, 1) for s, products in held.items() for p in products]
+    pairs = Counter(pair for products in held.values() for pair in combinations(sorted(products), 2))
+    for support in (1, 2, 4):
+        found = baskets.products_carted_together(events(spark, rows), support, large=large).collect()
+        assert {(r.product_a, r.product_b): r.sessions_both for r in found} == {k: n for k, n in pairs.items() if n >= support}
+
+
+def test_large_baskets_only_make_pairs_that_they_share(spark, monkeypatch):
+    made, pairs = [], baskets.basket_pairs
+    monkeypatch.setattr(baskets, "basket_pairs", lambda *given: made.append(pairs(*given)) or made[-1])
+    # Every product is in two sessions, but only products 0 to 4 are together in two; made up for the test.
+    rows = [("a", 1, p, "cart", 0, 1) for p in range(900)] + [("b", 1, p, "cart", 0, 1) for p in range(5)]
+    rows += [(f"s{p}", 1, p, "cart", 0, 1) for p in range(5, 900)]
+    assert baskets.products_carted_together(events(spark, rows)).count() == 10
+    assert sum(df.count() for df in made) == 10
+
+
 def test_open_cases_count_until_the_end_of_the_data(spark):
     rows = [
         ("a", 1, 1, "cart", 0, 1), ("b", 1, 1, "purchase", 1, 1), ("a", 1, 1, "purchase", 9, 1),
