@@ -15,7 +15,7 @@ from cartlens.operators.features import cart_features
 from cartlens.operators.reports import funnel, monthly_conversion, ordered_report, outcome_prices, segment_abandonment
 from cartlens.operators.sessions import SAME_PASS, summarize_sessions
 from cartlens.schemas import LABEL
-from cartlens.sources.tables import publish, tag_table
+from cartlens.sources.tables import publish, shuffle_tasks, tag_table
 
 SESSIONS = "shop_sessions"
 CART_FEATURES = "shop_cart_features"
@@ -67,10 +67,12 @@ def remove_redelivered_events(raw: DataFrame, root: str, name: str = UNIQUE_EVEN
     return spark.read.table(name)
 
 
-def refresh_sessions(clean: DataFrame, root: str, name: str = SESSIONS, first_touch: str = SAME_PASS) -> DataFrame:
+def refresh_sessions(
+    clean: DataFrame, root: str, name: str = SESSIONS, first_touch: str = SAME_PASS, tasks: int | None = None
+) -> DataFrame:
     """Recomputes and publishes the sessions table; returns the stored table."""
     spark = clean.sparkSession
-    publish(summarize_sessions(clean, first_touch), name, root)
+    publish(summarize_sessions(clean, first_touch, tasks), name, root)
     tag_table(
         spark,
         name,
@@ -131,7 +133,7 @@ def refresh_all(raw: DataFrame, root: str) -> dict[str, DataFrame]:
     the stored copy.
     """
     clean = refresh_clean_events(raw, root)
-    sessions = refresh_sessions(clean, root)
+    sessions = refresh_sessions(clean, root, tasks=shuffle_tasks(clean))
     return {
         QUARANTINE: refresh_quarantine(raw, root),
         CLEAN_EVENTS: clean,

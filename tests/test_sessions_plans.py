@@ -1,7 +1,10 @@
+import re
+
 from pyspark.sql import functions as F
 
 from cartlens import jobs
 from cartlens.operators.sessions import SEPARATE_PASS, summarize_sessions
+from cartlens.sources.tables import shuffle_tasks
 
 OPEN = ("first_category", "first_price_range")
 
@@ -78,3 +81,17 @@ def test_rollup_gathers_nothing_before_its_first_shuffle(spark, data_root):
     below = "\n".join(plan[first:])
     assert "Scan parquet" in below
     assert not any(step in below for step in ("Aggregate", "Expand", "Sort", "Window"))
+
+
+def test_more_tasks_share_the_rollup_of_a_larger_table(spark, data_root, workdir, monkeypatch):
+    spark.range(1000).write.parquet(f"{workdir}/stored")
+    stored = spark.read.parquet(f"{workdir}/stored")
+    assert shuffle_tasks(stored) is None
+    assert shuffle_tasks(stored, rows_per_task=90) == 12
+    small = jobs.session_table(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(jobs, "shuffle_tasks", lambda raw: shuffle_tasks(raw, rows_per_task=raw.count() // 9))
+    large = jobs.session_table(spark, f"{data_root}/sf0.001")
+    tasks = int(re.search(r"hashpartitioning\(session_id#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(large))[1])
+    assert tasks >= 9 and _plan(large).count("REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_NUM" not in _plan(small)
+    fixed = [c for c in small.columns if c not in OPEN]
+    assert small.select(fixed).exceptAll(large.select(fixed)).isEmpty() and small.count() == large.count()
