@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from cartlens.llm import decontaminate, language, line_dedup, mixing, packing, personal, quality, sharding, simhash, token_counts
 
@@ -260,6 +261,33 @@ def test_similar_lines_equal_brute_force(spark):
     assert kept[0] == "\n".join(line for k, line in enumerate(lines[:8]) if k not in wanted[0])
 
 
+def test_lines_left_open_by_their_closest_candidates_meet_all_others(spark):
+    draw = random.Random(3)
+    lines = []
+    for family in range(6):
+        words = prose(family, 30, 400).split()
+        for copy in range(30):
+            changed = list(words)
+            for place in draw.sample(range(30), draw.randrange(5)):
+                changed[place] = f"w{draw.randrange(400)}"
+            lines.append(" ".join(changed))
+    draw.shuffle(lines)
+    sets = [frozenset(line.split()) for line in lines]
+    wanted = {n for n, words in enumerate(sets) if any(5 * len(words & other) >= 4 * len(words | other) for other in sets[:n])}
+    texts = frame(spark, list(enumerate(lines))).selectExpr("doc_id AS id", "CAST(text AS binary) AS text")
+    keys = {xxhash.xxh64_intdigest(line.encode(), line_dedup.SEED): n for n, line in reversed(list(enumerate(lines)))}
+    for large in (0, 2, 1000):
+        found = line_dedup.lines_with_earlier_match(texts, large=large, tries=1).collect()
+        distinct = {n for n in wanted if keys[xxhash.xxh64_intdigest(lines[n].encode(), line_dedup.SEED)] == n}
+        assert sorted(keys[r.line % (1 << 64)] for r in found) == sorted(distinct)
+
+
+def test_long_lines_without_a_match_have_no_candidates(spark):
+    texts = frame(spark, [(i, prose(i, 300, 2000)) for i in range(200)]).selectExpr("doc_id AS id", "CAST(text AS binary) AS text")
+    ranks = line_dedup.word_ranks(line_dedup.word_counts(texts))
+    assert line_dedup.candidates(line_dedup._prefixes(texts, ranks, 0.8), 0.8, 2).isEmpty()
+
+
 def test_rounding_keeps_each_documents_chance():
     chances, sizes, draw = [0.3, 0.3, 0.55, 0.9], [100, 10, 40, 0], random.Random(6)
     rounded = [mixing.pivot(chances, sizes, [draw.random() for _ in sizes], True) for _ in range(20000)]
